@@ -47,3 +47,23 @@ def top_k_per_key(df: DataFrame, key, order, k: int, out: str = "rank") -> DataF
     w = Window.partitionBy(*key).orderBy(*order)
     return (df.withColumn(out, F.row_number().over(w).cast("int"))
             .filter(F.col(out) <= k))
+
+
+def positions(df: DataFrame, key: str, order: str, bucket_width: int = 1 << 16,
+              out: str = "n") -> DataFrame:
+    """1-based position of each row within its key in ``order`` (a long).
+
+    A plain ``row_number`` over ``partitionBy(key)`` puts a hot key's rows
+    in one task.  Here rows are cut into ``order`` buckets of
+    ``bucket_width``: each (key, bucket) is numbered on its own, then
+    offset by the row counts of the key's earlier buckets, taken from a
+    table with one row per (key, bucket).
+    """
+    b = df.withColumn("_bkt", F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
+    counts = b.groupBy(key, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = counts.select(key, "_bkt", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(key, "_bkt").orderBy(order))
+    return (b.join(before, [key, "_bkt"]).withColumn(out, (F.col("_off") + local).cast("long"))
+            .drop("_bkt", "_off"))
