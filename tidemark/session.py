@@ -63,3 +63,30 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Grouped pandas functions are pickled by reference, so executors import
+    them.  The package is zipped once per session into the shared folder
+    and added with ``addPyFile``, as ``--py-files`` would do.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    if spark.conf.get("tidemark.code.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(importlib.import_module("tidemark").__file__))
+    target = f"{shared_dir(spark)}/code-{uuid.uuid4().hex[:8]}"
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("tidemark.code.shipped", "true")
