@@ -38,14 +38,16 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
     ``date`` is the UTC date of ``bar_time``.  Rows with a NULL or NaN price
     or volume are left out (see :func:`bar_rejects`).  Among the remaining
-    fetches of a bar the latest ``fetched_at`` wins, then the larger close.
+    fetches of a bar the latest ``fetched_at`` wins, then the larger close;
+    remaining ties (same fetch time and close) go to the larger volume, open,
+    high and low, so the choice is deterministic.
     Zero closes and volumes are kept; the ticker is kept as stored.
     """
     ok = raw.where(" AND ".join(
         [f"{c} IS NOT NULL AND NOT isnan({c})" for c in PRICE_COLUMNS]
         + ["volume IS NOT NULL"]))
     latest = F.max_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume"]]),
-                      F.struct("fetched_at", "close"))
+                      F.struct("fetched_at", "close", "volume", "open", "high", "low"))
     return (ok.withColumn("date", F.to_date("bar_time"))
             .groupBy("ticker", "date").agg(latest.alias("b"))
             .select("ticker", "date", *[F.col(f"b.{c}").alias(c)
