@@ -51,16 +51,16 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
     cum = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     vc = (vc.withColumn("n", F.sum("r").over(part)).withColumn("m", F.sum("c").over(part))
           .withColumn("u", F.count(F.lit(1)).over(part))
-          .withColumn("_fr", F.sum("r").over(cum) / F.col("n"))
-          .withColumn("_fc", F.sum("c").over(cum) / F.col("m"))
+          .withColumn("_fr", F.try_divide(F.sum("r").over(cum), F.col("n")))
+          .withColumn("_fc", F.try_divide(F.sum("c").over(cum), F.col("m")))
           .withColumn("_next", F.lead("value").over(ordered))
           .withColumn("_rank", F.row_number().over(ordered)))
-    pr, pc = F.col("r") / F.col("n"), F.col("c") / F.col("m")
+    pr, pc = F.try_divide(F.col("r"), F.col("n")), F.try_divide(F.col("c"), F.col("m"))
     mid = (pr + pc) / 2
     expected = F.col("m") * pr
 
     def kl(p):
-        return F.when(p > 0, p * F.log(p / mid)).otherwise(F.lit(0.0))
+        return F.when(p > 0, p * F.log(F.try_divide(p, mid))).otherwise(F.lit(0.0))
 
     stats = vc.groupBy(*KEY).agg(
         F.first("n").alias("n_ref"), F.first("m").alias("n_cur"),
@@ -68,7 +68,8 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
         F.max(F.abs(F.col("_fr") - F.col("_fc"))).alias("ks_stat"),
         F.sum(F.abs(F.col("_fr") - F.col("_fc"))
               * F.coalesce(F.col("_next") - F.col("value"), F.lit(0.0))).alias("wasserstein"),
-        F.sum(F.when(expected > 0, (F.col("c") - expected) ** 2 / expected)).alias("chi2"),
+        F.sum(F.when(expected > 0, F.try_divide((F.col("c") - expected) ** 2, expected)))
+        .alias("chi2"),
         F.sum(F.when(F.col("r") > 0, 1).otherwise(0)).alias("_k_ref"),
         F.first(F.when(F.col("_rank") == 1, F.col("r"))).alias("_r1"),
         F.first(F.when(F.col("_rank") == 1, F.col("c"))).alias("_c1"),
@@ -77,17 +78,18 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
                .groupBy(*KEY).agg(F.stddev_pop("value").alias("ref_std")))
     s = stats.join(ref_std, KEY, "left").filter((F.col("n_ref") > 0) & (F.col("n_cur") > 0))
     n, m = F.col("n_ref"), F.col("n_cur")
-    ks_crit = F.lit(KS_COEFF_5PCT) * F.sqrt((n + m) / (n * m))
-    p1, p2 = F.col("_r1") / n, F.col("_c1") / m
-    pool = (F.col("_r1") + F.col("_c1")) / (n + m)
-    se = F.sqrt(pool * (1 - pool) * (1 / n + 1 / m))
-    z = F.when(se > 0, (p1 - p2) / se).otherwise(F.lit(0.0))
+    ks_crit = F.lit(KS_COEFF_5PCT) * F.sqrt(F.try_divide(n + m, n * m))
+    p1, p2 = F.try_divide(F.col("_r1"), n), F.try_divide(F.col("_c1"), m)
+    pool = F.try_divide(F.col("_r1") + F.col("_c1"), n + m)
+    se = F.sqrt(pool * (1 - pool) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), m)))
+    z = F.when(se > 0, F.try_divide(p1 - p2, se)).otherwise(F.lit(0.0))
     dof = F.col("n_values") - 1
     crit = F.lit(None).cast("double")
     for k, v in sorted(CHI2_CRITICAL_5PCT.items(), reverse=True):
         crit = F.when(dof == k, F.lit(v)).otherwise(crit)
     s = (s.withColumn("ks_drift", F.col("ks_stat") > ks_crit)
-         .withColumn("w_score", F.col("wasserstein") / F.greatest(F.col("ref_std"), F.lit(0.001)))
+         .withColumn("w_score", F.col("wasserstein")
+                     / F.greatest(F.coalesce(F.col("ref_std"), F.lit(0.0)), F.lit(0.001)))
          .withColumn("w_drift", F.col("w_score") >= 0.1)
          .withColumn("chi2_drift", F.coalesce(F.col("chi2") > crit, F.lit(False)))
          .withColumn("z_stat", z)
