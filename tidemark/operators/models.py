@@ -231,7 +231,8 @@ def fit_forest(frame: DataFrame, trees: int = 300, depth: int = 10, leaf: int =
                 .withColumn("w", total / (2.0 * F.col("_nc"))))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
                                 numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf,
-                                featureSubsetStrategy="sqrt", seed=42)
+                                featureSubsetStrategy="sqrt", maxMemoryInMB=1024,
+                                cacheNodeIds=True, seed=42)
     return rf.fit(weighted)
 
 
