@@ -50,3 +50,14 @@ def report_round(col: Column, places: int = 6) -> Column:
 def sign(col: Column) -> Column:
     """-1, 0 or 1 as a double; NULL stays NULL."""
     return F.signum(col)
+
+
+def exact_mean(col: Column, places: int) -> Column:
+    """Mean of values that carry ``places`` decimals, rounded half-up to
+    ``places`` in decimal arithmetic, as a double.
+
+    Averaging the doubles directly can land a hair below an exact
+    half-way mean and round the wrong way.
+    """
+    dec = col.cast(f"decimal(20,{places})")
+    return F.round(F.avg(dec), places).cast("double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import exact_mean
 from tidemark.sources.news import fetch_titles, latest_fetch, news_items
 
 LETTER_RUN = r"\p{L}+"
@@ -102,7 +103,7 @@ def daily_sentiment(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (h.join(scores, "headline")
             .groupBy("ticker", "date")
             .agg(F.count(F.lit(1)).cast("int").alias("headline_count"),
-                 F.round(F.avg("score"), 6).alias("lexicon_score")))
+                 exact_mean(F.col("score"), 6).alias("lexicon_score")))
 
 
 def score_lists(df: DataFrame, list_col: str, lexicon: DataFrame, key_cols: list[str],
@@ -120,7 +121,7 @@ def score_lists(df: DataFrame, list_col: str, lexicon: DataFrame, key_cols: list
     per_row = (items.join(scores.select(F.col("headline").alias("_h"), "score"), "_h")
                .groupBy(*key_cols)
                .agg(F.count(F.lit(1)).cast("int").alias("_n"),
-                    F.round(F.avg("score"), 6).alias("_s")))
+                    exact_mean(F.col("score"), 6).alias("_s")))
     return (df.join(per_row, key_cols, "left")
             .withColumn(out, F.coalesce("_s", F.lit(0.0)))
             .withColumn(f"n_{list_col}", F.coalesce("_n", F.lit(0)).cast("int"))
