@@ -68,7 +68,14 @@ def pending_actuals(store: DataFrame, as_of: str, limit: int = 50) -> DataFrame:
 
 def _money(col) -> "F.Column":
     return F.when(col.isNull() | (col == 0), F.lit("—")).otherwise(
-        F.concat(F.lit("$"), F.format_string("%.2f", col)))
+        F.concat(F.lit("$"), F.round(col, 2).cast("decimal(18,2)").cast("string")))
+
+
+def _signed4(s: "F.Column") -> "F.Column":
+    """A decimal with an explicit sign and 4 decimals (half-up), e.g. ``+0.1234``;
+    a negative value that rounds to zero keeps its minus sign."""
+    digits = F.abs(F.round(s, 4)).cast("decimal(12,4)").cast("string")
+    return F.concat(F.when(s < 0, F.lit("-")).otherwise(F.lit("+")), digits)
 
 
 def signal_summary(store: DataFrame, band: float = 0.1) -> DataFrame:
@@ -84,7 +91,7 @@ def signal_summary(store: DataFrame, band: float = 0.1) -> DataFrame:
         "ticker", "date",
         _money(F.col("actual_close")).alias("close_text"),
         _money(F.col("predicted_close")).alias("predicted_text"),
-        F.format_string("%+.4f", s).alias("sentiment_text"),
+        _signed4(s).alias("sentiment_text"),
         F.when(s > band, "BULLISH").when(s < -band, "BEARISH").otherwise("NEUTRAL")
         .alias("signal"))
 
