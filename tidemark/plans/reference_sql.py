@@ -13,7 +13,8 @@ import os
 import re
 
 _DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
-_PARTS = ("clean_bars", "valid_ticks", "forecasts", "headline_scores", "latest_titles")
+_PARTS = ("clean_bars", "valid_ticks", "forecasts", "headline_scores", "latest_titles",
+          "confusion")
 
 
 def _read(name: str) -> str:
