@@ -16,9 +16,9 @@ STORE_VALUES = ["predicted_close", "actual_close", "sentiment_score", "model_use
 
 
 def normalise_ticker(col) -> "F.Column":
-    """A typed ticker: trimmed of white space and upper-cased; blank is NULL."""
-    t = F.upper(strip_ws(col))
-    return F.when(F.length(t) > 0, t)
+    """A typed ticker trimmed of white space and upper-cased; a blank one
+    becomes the empty string, which no instrument has."""
+    return F.upper(strip_ws(col))
 
 
 def prediction_lookup(requests: DataFrame, universe: DataFrame, store: DataFrame) -> DataFrame:
