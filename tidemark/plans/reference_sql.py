@@ -14,7 +14,8 @@ import re
 
 _DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 _PARTS = ("clean_bars", "valid_ticks", "forecasts", "headline_scores", "latest_titles",
-          "confusion", "champions", "scaled_bars", "tick_fields", "tick_sentiment", "text_scores")
+          "confusion", "champions", "scaled_bars", "tick_fields", "tick_sentiment", "close_samples",
+          "text_scores")
 
 
 def _read(name: str) -> str:
