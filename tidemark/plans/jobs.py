@@ -486,3 +486,148 @@ def backfill_actuals(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def champion_lookup_table(spark: SparkSession, data_dir: str, tickers: DataFrame) -> DataFrame:
     return reg.champion_lookup(tickers, _forecasts(spark, data_dir))
+
+
+# Building blocks as jobs -----------------------------------------------------
+
+def bars_scan(spark: SparkSession, data_dir: str, tickers: list[str] | None = None,
+              start: str | None = None, end: str | None = None) -> DataFrame:
+    """Landed daily OHLCV rows for some tickers and a date range, end
+    excluded; all tickers and all dates by default.  The ticker list and the
+    time bounds are plain column predicates, so they reach the Parquet scan
+    as pushed filters; a range without data gives an empty frame."""
+    raw = read_table(spark, data_dir, "price_bars")
+    if tickers:
+        raw = raw.filter(F.col("ticker").isin(list(tickers)))
+    if start:
+        raw = raw.filter(F.col("bar_time") >= F.to_timestamp(F.lit(start)))
+    if end:
+        raw = raw.filter(F.col("bar_time") < F.to_timestamp(F.lit(end)))
+    return raw.select("ticker", F.to_date("bar_time").alias("date"), "open", "high", "low",
+                      "close", "volume", "fetched_at")
+
+
+def bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar series: complete rows, one per (ticker, date), the
+    latest revision kept."""
+    return _bars(spark, data_dir).select(*bars_src.BAR_COLUMNS)
+
+
+def news_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news fetch, its trimmed non-blank titles in item order (an empty
+    list for an empty or NULL news list)."""
+    fetches = read_table(spark, data_dir, "news_fetches")
+    return news_src.fetch_titles(fetches).select("fetch_id", "ticker", "fetched_at",
+                                                 "headlines")
+
+
+def warmup_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: bars, panel rows kept after dropping undefined
+    indicators, rows trimmed and the first kept date."""
+    full = ind.indicator_panel(_bars(spark, data_dir), trim=False)
+    defined = F.lit(True)
+    for c in ind.PANEL_COLUMNS:
+        defined = defined & F.col(c).isNotNull()
+    return (full.withColumn("_ok", defined).groupBy("ticker")
+            .agg(F.count(F.lit(1)).alias("n_bars"), F.count_if("_ok").alias("n_kept"),
+                 F.min(F.when(F.col("_ok"), F.col("date"))).alias("first_kept"))
+            .withColumn("n_trimmed", F.col("n_bars") - F.col("n_kept")))
+
+
+def last_training_date(spark: SparkSession, data_dir: str,
+                       default_date: str = "2020-01-01") -> DataFrame:
+    """UTC date of the newest forecast's production time, else a default."""
+    fc = read_table(spark, data_dir, "model_forecasts")
+    return fc.agg(F.coalesce(F.to_date(F.max("produced_at")),
+                             F.to_date(F.lit(default_date))).alias("last_training_date"))
+
+
+def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment on every bar filled forward per ticker, then
+    backward before the first score, then 0."""
+    return merge_features(spark, data_dir, backfill=True)
+
+
+def union_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression and classification results stacked; absent columns NULL."""
+    return met.results(_forecasts(spark, data_dir))
+
+
+def union_keep_first(spark: SparkSession, data_dir: str, start: str = "2025-07-01",
+                     end: str = "2025-12-31") -> DataFrame:
+    """Past daily sentiment stacked over the forward calendar of each
+    ticker's latest headlines; per (ticker, date) the first source wins.
+
+    Past rows come from dated headlines; the calendar repeats the latest
+    fetch's score on every weekday of ``start..end``.  Both are keyed on
+    (ticker, date), so keeping the first is a ``min_by`` on the source
+    rank, not a sort."""
+    fetches, lex = _news(spark, data_dir)
+    past = sen.daily_sentiment(fetches, lex).select(
+        "ticker", "date", "lexicon_score", F.lit(0).alias("_src"))
+    scores = sen.ticker_sentiment(fetches, lex).select("ticker", "lexicon_score")
+    cal = (scores.select("ticker", "lexicon_score",
+                         F.explode(sen.weekdays(start, end)).alias("date"))
+           .select("ticker", "date", "lexicon_score", F.lit(1).alias("_src")))
+    both = past.unionByName(cal)
+    return (both.groupBy("ticker", "date")
+            .agg(F.min_by(F.struct("lexicon_score", "_src"), "_src").alias("k"))
+            .select("ticker", "date", "k.lexicon_score",
+                    F.when(F.col("k._src") == 0, "past").otherwise("calendar").alias("source")))
+
+
+def dominant_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct headline: its polarity shares, the dominant class
+    (ties go to pos, then neg, then neu) and the signed share."""
+    fetches, lex = _news(spark, data_dir)
+    out = sen.lexicon_scores(sen.headlines(fetches).select("headline"), lex)
+    cls = (F.when(F.col("pos").isNull(), "none")
+           .when((F.col("pos") >= F.col("neg")) & (F.col("pos") >= F.col("neu")), "pos")
+           .when(F.col("neg") >= F.col("neu"), "neg").otherwise("neu"))
+    return presented(out.withColumn("polarity", cls), "pos", "neg", "neu").select(
+        "headline", "pos", "neg", "neu", "polarity", "score")
+
+
+def _upsert_in_two_runs(spark, name, first: DataFrame, second: DataFrame, keys):
+    """Commit ``first`` as the table, then merge ``second`` into it."""
+    root = job_dir(spark, name)
+    store.commit(first, root, 1)
+    current = store.read_latest(spark, root, first.schema)
+    store.commit(replace_rows(current, second.select(*first.columns), keys), root, 2)
+    return store.read_latest(spark, root, first.schema)
+
+
+def _metrics_rows(fc: DataFrame) -> DataFrame:
+    m = met.regression_metrics(fc).join(met.directional_accuracy(fc), ["model", "ticker"],
+                                        "left")
+    trained = (fc.filter(F.col("task") == "regression").groupBy("model", "ticker")
+               .agg(F.max("produced_at").alias("trained_at")))
+    return m.join(trained, ["model", "ticker"]).select(
+        F.col("model").alias("model_name"), "ticker",
+        F.col("mae").cast("decimal(12,4)").alias("mae"),
+        F.expr("try_cast(mape AS decimal(10,8))").alias("mape"),
+        F.col("rmse").cast("decimal(12,4)").alias("rmse"),
+        F.col("dir_accuracy").cast("decimal(6,4)").alias("dir_accuracy"), "trained_at")
+
+
+def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics table after two training runs: metrics of the forecasts
+    produced before the newest production time are stored first, then the
+    metrics of all forecasts replace rows of the same (model, ticker)."""
+    fc = _forecasts(spark, data_dir)
+    newest = fc.select(F.max("produced_at")).scalar()
+    return _upsert_in_two_runs(spark, "metrics_upsert",
+                               _metrics_rows(fc.filter(F.col("produced_at") < newest)),
+                               _metrics_rows(fc), ["model_name", "ticker"])
+
+
+def champion_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production table after two promotions: champions of the older
+    forecasts first, then champions of all forecasts replace a ticker's
+    row; a ticker without a new champion keeps its old one."""
+    fc = _forecasts(spark, data_dir)
+    newest = fc.select(F.max("produced_at")).scalar()
+    old = reg.champion_select(met.regression_metrics(fc.filter(F.col("produced_at") < newest)),
+                              "2025-12-31 00:00:00")
+    new = reg.champion_select(met.regression_metrics(fc), "2026-01-01 00:00:00")
+    return _upsert_in_two_runs(spark, "champion_upsert", old, new, ["ticker"])

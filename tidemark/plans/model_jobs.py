@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import report_round
+from tidemark.functions.columns import blank_to_null, report_round
 from tidemark.operators import features as feat
 from tidemark.operators import indicators as ind
 from tidemark.operators import metrics as met
@@ -207,3 +208,98 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
                    F.to_timestamp(F.lit(run_time)).alias("trained_at")))
     store.append(log, f"{root}/retraining_log", 0)
     return spark.read.parquet(f"{root}/retraining_log/batch=0")
+
+
+# Building blocks as jobs -----------------------------------------------------
+
+def feature_pipeline(spark: SparkSession, data_dir: str, with_sentiment: bool = False
+                     ) -> DataFrame:
+    """Bars -> indicators -> optional daily sentiment -> merge -> store.
+
+    Without sentiment the stored table carries only prices and indicators;
+    with it, this is the feature store build.
+    """
+    if with_sentiment:
+        return feature_store_build(spark, data_dir)
+    path = f"{job_dir(spark, 'technical_features')}/features"
+    bars_src.write_bars(ind.indicator_panel(_bars(spark, data_dir)), path)
+    cols = ["ticker", "date", "open", "high", "low", "close", "volume", *ind.PANEL_COLUMNS]
+    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
+    return _round(spark.read.parquet(path).select(*cols), *raw)
+
+
+def feature_store_write(spark: SparkSession, data_dir: str, fmt: str = "csv") -> DataFrame:
+    """Write the feature table as one folder per ticker (CSV with a header
+    by default; dynamic overwrite replaces only the tickers written) and
+    read it back with the declared types."""
+    feats = build_features(spark, data_dir)
+    cols = ["ticker", "date", "open", "high", "low", "close", "volume",
+            *ind.PANEL_COLUMNS, "lexicon_score"]
+    feats = feats.select(*cols)
+    path = f"{job_dir(spark, 'feature_csv')}/features"
+    (feats.repartition("ticker").sortWithinPartitions("ticker", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).partitionBy("ticker").format(fmt).save(path))
+    back = spark.read.schema(feats.schema).option("header", True).format(fmt).load(path)
+    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
+    return _round(back.select(*cols), *raw)
+
+
+def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-ticker bar folders of the store read back as one table: the
+    union of every non-empty ticker series (a ticker without rows has no
+    folder and contributes nothing)."""
+    path = f"{job_dir(spark, 'series')}/bars"
+    bars_src.write_bars(_bars(spark, data_dir), path)
+    return spark.read.parquet(path).select("ticker", "date", "close", "volume")
+
+
+def tabular_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree-model rows: scale-free features, next close and up-move
+    targets and the time split; incomplete rows dropped, nothing scaled."""
+    frame = mdl.tabular_frame(_bars(spark, data_dir))
+    return _round(frame.select("ticker", "date", *mdl.TREE_FEATURES, "next_close",
+                               "direction", "split"), *mdl.TREE_FEATURES)
+
+
+def sequence_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score test windows from stored per-ticker window-ridge parameters.
+
+    The fit stores each ticker's coefficients; scoring joins them to the
+    test windows and takes the dot product with array functions, so it
+    runs in the JVM and maps the scaled value back to a price."""
+    samples = mdl.window_samples(_bars(spark, data_dir))
+    fitted = mdl.window_ridge(samples)
+    path = job_dir(spark, "sequence_params")
+    (fitted.groupBy("ticker").agg(F.first("coef").alias("coef"),
+                                  F.first("penalty").alias("penalty"))
+     .write.mode("overwrite").parquet(path))
+    params = spark.read.parquet(path)
+    test = samples.filter(F.col("split") == "test").join(params, "ticker")
+    n = F.size("x")
+    dot = F.aggregate(F.zip_with("x", F.slice("coef", 1, n), lambda a, b: a * b),
+                      F.lit(0.0), lambda acc, v: acc + v) + F.element_at("coef", -1)
+    rng = F.when(F.col("close_max") - F.col("close_min") == 0, F.lit(1.0)).otherwise(
+        F.col("close_max") - F.col("close_min"))
+    out = test.select("ticker", "date", F.col("close").alias("actual"),
+                      (dot * rng + F.col("close_min")).alias("predicted"))
+    return _round(out, "predicted")
+
+
+def signed_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the headline classifier is of each human label: the
+    predicted probability of the given label, signed positive (+p),
+    negative (-p) or 0 for anything else, whatever the label's case or
+    padding."""
+    labels = read_table(spark, data_dir, "headline_labels")
+    data = mdl.labelled_titles(labels)
+    model = mdl.fit_headline_classifier(data.filter(~F.col("holdout")))
+    scorable = labels.withColumn("text", F.substring(
+        blank_to_null(F.col("title")), 1, 512)).filter(F.col("text").isNotNull())
+    pred = model.transform(scorable)
+    lab = F.lower(F.trim("label"))
+    idx = F.array_position(F.array(*[F.lit(x) for x in mdl.LABELS]), lab).cast("int")
+    p = F.when(idx > 0, F.element_at(vector_to_array("probability"), F.greatest(idx, F.lit(1))))
+    return pred.select("label_id", "label",
+                       sen.signed_confidence(F.col("label"), F.coalesce(p, F.lit(0.0)))
+                       .alias("score"))

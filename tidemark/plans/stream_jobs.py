@@ -9,8 +9,6 @@ replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from tidemark.schemas import PREDICTION_STORE
 from tidemark.session import ensure_utc, job_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
-from tidemark.sources import store
+from tidemark.sources import fs, store
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.ticks import valid_ticks
 from tidemark.streaming.ticks import (read_landed_ticks, start_reject_stream,
@@ -283,7 +281,7 @@ def inference_sink(data_dir: str):
 def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream(spark, data_dir, "tick_inference", [inference_sink(data_dir)])
     path = f"{out}/inference"
-    if not os.path.isdir(path):
+    if not fs.exists(path, spark):
         return spark.createDataFrame([], "msg_offset long, ticker string, date date, "
                                          "model_used string, predicted_close double")
     return spark.read.parquet(path)
@@ -459,7 +457,7 @@ def _drift_checks(spark, data_dir):
     bars = bars_src.read_clean_bars(spark, data_dir)
     out = _stream(spark, data_dir, "tick_drift", [drift_check_sink(bars)])
     path = f"{out}/drift_checks"
-    if not os.path.isdir(path):
+    if not fs.exists(path, spark):
         return spark.createDataFrame([], "ticker string, check_offset long, checked_at "
                                          "timestamp, n_columns long, n_drifted long, "
                                          "drift_share double, drift_detected boolean, "
@@ -516,3 +514,31 @@ def tick_publish(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     path = f"{job_dir(spark, 'published')}/messages"
     msgs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def tick_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reject side of the tick source: every message that fails
+    validation, with its offset and reason, landed by a checkpointed
+    stream over the topic."""
+    out = job_dir(spark, "tick_source")
+    start_reject_stream(spark, table_path(data_dir, "tick_messages"), out)
+    path = f"{out}/rejects"
+    if not fs.exists(path, spark):
+        return spark.createDataFrame([], "msg_offset long, reason string")
+    return spark.read.parquet(path).select("msg_offset", "reason")
+
+
+def tick_payload(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                 lookback_days: int = 90) -> DataFrame:
+    """The record a producer sends per ticker: the latest complete
+    live-indicator row (prices and indicators from the last
+    ``lookback_days`` days of bars), the titles of the newest fetch before
+    ``as_of`` (``[]`` without one) and the ingestion time.  Tickers without
+    a complete row send nothing."""
+    latest = ind.latest_tick(bars_src.read_clean_bars(spark, data_dir), as_of, lookback_days)
+    fetches = read_table(spark, data_dir, "news_fetches")
+    titles = news_src.fetch_titles(news_src.latest_fetch(
+        fetches, before=F.to_timestamp(F.lit(as_of)))).select("ticker", "headlines")
+    return (latest.join(titles, "ticker", "left")
+            .withColumn("headlines", F.coalesce("headlines", F.array().cast("array<string>")))
+            .withColumn("ingested_at", F.to_timestamp(F.lit(as_of))))

@@ -74,20 +74,23 @@ def ship_code(spark: SparkSession) -> None:
     and added with ``addPyFile``, as ``--py-files`` would do.
     """
     import importlib
+    import io
     import os
     import zipfile
 
+    from tidemark.sources import fs
+
     if spark.conf.get("tidemark.code.shipped", "false") == "true":
         return
     pkg = os.path.dirname(os.path.abspath(importlib.import_module("tidemark").__file__))
-    target = f"{shared_dir(spark)}/code-{uuid.uuid4().hex[:8]}"
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tidemark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    archive = f"{shared_dir(spark)}/code-{uuid.uuid4().hex[:8]}/tidemark.zip"
+    fs.write_bytes(archive, buf.getvalue(), spark)
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("tidemark.code.shipped", "true")

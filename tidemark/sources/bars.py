@@ -83,9 +83,9 @@ def read_ticker(spark: SparkSession, path: str, ticker: str,
     prunes every other folder.  A ticker that was never written, or a store
     that does not exist yet, gives an empty result rather than an error.
     """
-    import os
+    from tidemark.sources import fs
 
-    if path.startswith("/") and not os.path.isdir(path):
+    if not fs.exists(path, spark):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df.filter(F.col("ticker") == F.lit(ticker))

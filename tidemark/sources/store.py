@@ -9,17 +9,15 @@ version) changes nothing, and a reader never sees a half-written table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources import fs
+
 
 def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
     out = []
-    for name in os.listdir(root):
-        if name.startswith("v=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for name in fs.list_names(root):
+        if name.startswith("v=") and fs.exists(f"{root}/{name}/_SUCCESS"):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -49,7 +47,7 @@ def append(df: DataFrame, root: str, batch_id: int) -> bool:
     """Append-only log: each batch lands in its own ``batch=<id>`` folder
     once; a replayed batch id is skipped."""
     path = f"{root}/batch={batch_id}"
-    if os.path.exists(os.path.join(path, "_SUCCESS")):
+    if fs.exists(f"{path}/_SUCCESS"):
         return False
     df.write.mode("overwrite").parquet(path)
     return True

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.sources import fs
 from tidemark.session import ensure_utc
 
 
@@ -32,7 +31,7 @@ def stream_glob(path: str) -> str:
     A stream source lists a folder; a single landed file is turned into a
     glob that matches exactly that file.
     """
-    if os.path.isfile(path):
-        head, base = os.path.split(path)
+    if fs.is_file(path):
+        head, _, base = path.rstrip("/").rpartition("/")
         return f"{head}/[{base[0]}]{base[1:]}"
     return path
