@@ -185,13 +185,27 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=TREE_FEATURES, outputCol="features").transform(df)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for the training rows.
+
+    Tree learners make one pass over the rows per level or boosting round;
+    a small frame that arrives in one partition (AQE coalesces small
+    shuffles) would keep every pass on one core.  Large inputs already
+    have more partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def boosted_regression(frame: DataFrame, trees: int = 500, depth: int = 6, rate: float = 0.05,
                        sample: float = 0.8) -> DataFrame:
     """Gradient-boosted trees on the next-row return, with the validation
     rows as the early-stopping set; the predicted close is
     ``close·(1 + predicted return)``."""
     data = _assembled(frame).withColumn("is_val", F.col("split") == "validation")
-    fit_rows = data.filter(F.col("split") != "test")
+    fit_rows = _spread(data.filter(F.col("split") != "test"))
     gbt = GBTRegressor(featuresCol="features", labelCol="target_ret", maxIter=trees,
                        maxDepth=depth, stepSize=rate, subsamplingRate=sample,
                        featureSubsetStrategy=str(sample), validationIndicatorCol="is_val",
@@ -212,7 +226,7 @@ def boosted_direction(frame: DataFrame, trees: int = 500, depth: int = 6, rate:
                         maxDepth=depth, stepSize=rate, subsamplingRate=sample,
                         featureSubsetStrategy=str(sample), validationIndicatorCol="is_val",
                         validationTol=0.01, lossType="logistic", seed=42)
-    model = gbt.fit(data.filter(F.col("split") != "test"))
+    model = gbt.fit(_spread(data.filter(F.col("split") != "test")))
     test = model.transform(data.filter(F.col("split") == "test"))
     p_up = F.element_at(vector_to_array("probability"), 2)
     return test.select(KEY, ORDER, F.col("direction").cast("int").alias("actual"),
@@ -227,11 +241,11 @@ def fit_forest(frame: DataFrame, trees: int = 300, depth: int = 10, leaf: int =
         "label", F.col("direction").cast("double"))
     counts = fit_rows.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
     total = fit_rows.select(F.count(F.lit(1))).scalar()
-    weighted = (fit_rows.join(counts, "label")
-                .withColumn("w", total / (2.0 * F.col("_nc"))))
+    weighted = _spread(fit_rows.join(counts, "label")
+                       .withColumn("w", total / (2.0 * F.col("_nc"))))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
                                 numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf,
-                                featureSubsetStrategy="sqrt", maxMemoryInMB=1024,
+                                featureSubsetStrategy="sqrt", maxMemoryInMB=256,
                                 cacheNodeIds=True, seed=42)
     return rf.fit(weighted)
 

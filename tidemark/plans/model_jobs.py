@@ -29,6 +29,14 @@ def _bars(spark, data_dir):
     return bars_src.read_clean_bars(spark, data_dir)
 
 
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: later fits read
+    a short plan, and a lost executor re-reads files instead of
+    recomputing the lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _round(df, *cols):
     for c in cols:
         df = df.withColumn(c, report_round(F.col(c), PLACES))
@@ -89,7 +97,10 @@ def sequence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frame(spark, data_dir):
-    return mdl.tabular_frame(_bars(spark, data_dir))
+    """The tree-model frame, written once: the fit and the scoring of the
+    test rows both read it instead of recomputing its windows."""
+    return _materialise(mdl.tabular_frame(_bars(spark, data_dir)),
+                        f"{job_dir(spark, 'tabular')}/frame")
 
 
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +136,28 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _round(mdl.additive_forecast(merged), "predicted")
 
 
-def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str) -> DataFrame:
+SWEEP_STATUS = "model string, task string, status string, error string"
+
+
+def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
+                    parallel: int = 3) -> tuple[DataFrame, DataFrame]:
     """Every model on every ticker with enough rows, as one forecast table
-    in the shape of the landed ``model_forecasts`` (a model that fails is
-    skipped)."""
-    bars = _bars(spark, data_dir)
-    frame = mdl.tabular_frame(bars)
+    in the shape of the landed ``model_forecasts``, plus a status row per
+    model (a model that fails is skipped and reported, not fatal).
+
+    The clean bars, the tree-model frame and the merged sentiment are
+    written once and shared by all fits.  The fits are independent Spark
+    jobs submitted from ``parallel`` threads, so a fit whose work is mostly
+    driver-side (tree growth) overlaps with the grouped per-ticker solves.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = job_dir(spark, "sweep")
+    bars = _materialise(_bars(spark, data_dir), f"{root}/_bars")
+    frame = _materialise(mdl.tabular_frame(bars), f"{root}/_frame")
     daily = sen.daily_sentiment(read_table(spark, data_dir, "news_fetches"),
                                 read_table(spark, data_dir, "sentiment_lexicon"))
+    merged = _materialise(feat.merge_features(bars, daily), f"{root}/_merged")
 
     def tag(df, model, task):
         return df.select(F.lit(model).alias("model"), F.lit(task).alias("task"), "ticker",
@@ -149,32 +174,50 @@ def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str) -> DataFr
          .select("ticker", "date", "actual", "predicted")),
         ("GBTRegressor", "regression", lambda: mdl.boosted_regression(frame)),
         ("AR5", "regression", lambda: mdl.ar_walk_forward(bars)),
-        ("Additive", "regression",
-         lambda: mdl.additive_forecast(feat.merge_features(bars, daily))),
+        ("Additive", "regression", lambda: mdl.additive_forecast(merged)),
         ("GBTClassifier", "direction",
          lambda: mdl.boosted_direction(frame).select("ticker", "date", "actual", "predicted")),
         ("RandomForest", "direction", lambda: mdl.forest_direction(frame)),
     ]
-    root = job_dir(spark, "sweep")
-    for name, task, build in builders:
+
+    def run(spec):
+        name, task, build = spec
         try:
             tag(build(), name, task).write.mode("overwrite").parquet(f"{root}/model={name}")
-        except Exception:  # a model that cannot be fitted is skipped
-            continue
-    return spark.read.parquet(root).select("model", "task", "ticker", "target_date", "actual",
-                                           "predicted", "run_id", "produced_at")
+            return (name, task, "ok", None)
+        except Exception as exc:
+            return (name, task, "failed", f"{type(exc).__name__}: {str(exc)[:500]}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        status = list(pool.map(run, builders))
+    status_df = spark.createDataFrame(status, SWEEP_STATUS)
+    done = [n for n, _, st, _ in status if st == "ok"]
+    if not done:
+        empty = spark.createDataFrame([], read_table(spark, data_dir, "model_forecasts").schema)
+        return empty, status_df
+    fc = spark.read.parquet(*[f"{root}/model={n}" for n in done]).select(
+        "model", "task", "ticker", "target_date", "actual", "predicted", "run_id",
+        "produced_at")
+    return fc, status_df
 
 
 def model_sweep(spark: SparkSession, data_dir: str,
                 run_time: str = "2026-01-01 00:00:00") -> DataFrame:
-    """All metrics of all fitted models, regression and classification."""
-    fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time))
+    """All metrics of all fitted models, regression and classification;
+    a model that failed gives one row with its status and error."""
+    raw, status = sweep_forecasts(spark, data_dir, run_time)
+    fc = met.clean_forecasts(raw)
     reg_m = met.regression_metrics(fc).select(
         F.lit("regression").alias("type"), "model", "ticker", "n", "mae", "rmse", "mape_pct")
     cls_m = met.classification_metrics(fc).select(
         F.lit("classification").alias("type"), "model", "ticker", "accuracy", "f1")
-    return reg_m.unionByName(cls_m, allowMissingColumns=True).withColumn(
-        "status", F.lit("ok"))
+    ok = reg_m.unionByName(cls_m, allowMissingColumns=True).withColumn("status", F.lit("ok"))
+    failed = (status.filter(F.col("status") != "ok")
+              .select(F.when(F.col("task") == "regression", "regression")
+                      .otherwise("classification").alias("type"), "model", "status", "error"))
+    return (ok.unionByName(failed, allowMissingColumns=True)
+            .select("type", "model", "ticker", "n", "mae", "rmse", "mape_pct", "accuracy", "f1",
+                    "status", "error"))
 
 
 def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-01 00:00:00",
@@ -190,7 +233,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
     old = met.regression_metrics(met.clean_forecasts(landed))
     old_best = old.select(F.min("mae")).scalar()
     if due:
-        fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time))
+        fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time)[0])
         new = met.regression_metrics(fc)
         champs = reg.champion_select(new, run_time,
                                      eligible=["WindowRidge", "AR5", "Additive", "GBTRegressor"])
