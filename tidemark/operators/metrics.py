@@ -32,12 +32,16 @@ def regression_metrics(forecasts: DataFrame, by=("model", "ticker")) -> DataFram
     reg = forecasts.filter(F.col("task") == "regression")
     e = F.col("actual") - F.col("predicted")
     ape = F.abs(e) / F.greatest(F.abs(F.col("actual")), F.lit(EPS))
+    # Absolute errors of prices carry few decimals; averaging them as
+    # decimals keeps an exact half-way mean from rounding the wrong way.
+    abs_dec = F.abs(e).cast("decimal(38,12)")
     agg = reg.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                               F.round(F.avg(abs_dec), 4).cast("double").alias("_mae_d"),
                                F.avg(F.abs(e)).alias("_mae"),
                                F.avg(e * e).alias("_mse"),
                                F.avg(ape).alias("_mape"))
     return (agg.select(*by, "n",
-                       F.round("_mae", 4).alias("mae"),
+                       F.coalesce("_mae_d", F.round("_mae", 4)).alias("mae"),
                        F.round(F.sqrt("_mse"), 4).alias("rmse"),
                        F.round("_mape", 6).alias("mape"),
                        F.round(F.col("_mape") * 100, 4).alias("mape_pct"),

@@ -2,7 +2,7 @@ WITH {forecasts},
 runs AS (
   SELECT run_id, model, ticker,
          map_from_entries(list_filter([
-           {'k': 'mae', 'v': round(avg(abs(actual - predicted)), 4)},
+           {'k': 'mae', 'v': CAST(round(avg(CAST(abs(actual - predicted) AS DECIMAL(38,12))), 4) AS DOUBLE)},
            {'k': 'rmse', 'v': round(sqrt(avg((actual - predicted) * (actual - predicted))), 4)},
            {'k': 'mape', 'v': round(avg(abs(actual - predicted)
                                         / greatest(abs(actual), 2.220446049250313e-16)), 6)},
