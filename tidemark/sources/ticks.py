@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 
 from tidemark.schemas import TICK_FIELDS_NUMERIC
 
-_NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# JSON numbers parse to these variant types; everything else is not a number.
+_NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+_TEXT_FIELDS = ["ticker", "date", "ingested_at", "fetched_at"]
+# A parsed payload is a JSON object exactly when its first non-blank
+# character is an opening brace (JSON white space: space, tab, CR, LF).
+_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
-
-
-def _is_number(name: str) -> Column:
-    return F.coalesce(F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
-                      .rlike(_NUMERIC_TYPES), F.lit(False))
+def _kind(name: str) -> Column:
+    """The variant type name of one extracted field (NULL when absent)."""
+    return F.expr(f"schema_of_variant(_f_{name})")
 
 
 def _number(name: str, to: str = "double") -> Column:
     """The field as a number, NULL when absent, null or not a JSON number."""
-    return F.when(_is_number(name), F.expr(f"try_variant_get(_v, '$.{name}', '{to}')"))
+    kind = _kind(name)
+    is_number = kind.isin(_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    return F.when(is_number, F.expr(f"try_variant_get(_f_{name}, '$', '{to}')"))
 
 
 def _text(name: str) -> Column:
     """The field when it is a JSON string, else NULL."""
-    return F.when(F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))") == "STRING",
-                  F.expr(f"try_variant_get(_v, '$.{name}', 'string')"))
+    return F.when(_kind(name) == "STRING", F.expr(f"try_variant_get(_f_{name}, '$', 'string')"))
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
@@ -46,33 +48,43 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     non-empty string ticker, a ``YYYY-MM-DD`` date, a numeric close and an
     ``ingested_at`` timestamp text.  The ticker is upper-cased and trimmed.
     Absent numeric fields are NULL; absent or null headlines are ``[]``.
+
+    The payload is parsed once; each field is taken out of it once as its
+    own small variant, and only those are type-checked, so the cost per
+    message does not grow with long headline lists.
     """
+    names = _TEXT_FIELDS + TICK_FIELDS_NUMERIC
     v = messages.withColumn("_v", F.expr("try_parse_json(payload)"))
+    v = v.select("*", *[F.expr(f"variant_get(_v, '$.{n}')").alias(f"_f_{n}") for n in names])
     ticker_raw = _text("ticker")
     date_txt = _text("date")
     ingested_txt = _text("ingested_at")
+    texts = v.select("*", ticker_raw.alias("_t_ticker"), date_txt.alias("_t_date"),
+                     ingested_txt.alias("_t_ingested_at"),
+                     _text("fetched_at").alias("_t_fetched_at"))
     fields = {
-        "ticker": F.upper(F.trim(ticker_raw)),
-        "date": F.when(date_txt.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                       F.expr("try_to_date(try_variant_get(_v, '$.date', 'string'), 'yyyy-MM-dd')")),
-        "ingested_at": F.try_to_timestamp(ingested_txt),
-        "fetched_at": F.try_to_timestamp(_text("fetched_at")),
+        "ticker": F.upper(F.trim(F.col("_t_ticker"))),
+        "date": F.when(F.col("_t_date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
+                       F.try_to_date(F.col("_t_date"), "yyyy-MM-dd")),
+        "ingested_at": F.try_to_timestamp(F.col("_t_ingested_at")),
+        "fetched_at": F.try_to_timestamp(F.col("_t_fetched_at")),
     }
     for name in TICK_FIELDS_NUMERIC:
         fields[name] = _number(name, "bigint" if name == "volume" else "double")
     headlines = F.expr("try_variant_get(_v, '$.headlines', 'array<string>')")
     fields["headlines"] = F.coalesce(headlines, F.array().cast("array<string>"))
-    is_obj = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    typed = texts.select("*", *[c.alias(f"_p_{n}") for n, c in fields.items()])
+    is_obj = F.col("payload").rlike(_OBJECT_START)
     reason = (F.when(F.col("_v").isNull(), "unparsable")
               .when(~is_obj, "not_object")
-              .when(F.coalesce(F.length(F.trim(ticker_raw)), F.lit(0)) == 0, "no_ticker")
-              .when(fields["date"].isNull(), "bad_date")
-              .when(fields["close"].isNull(), "bad_close")
-              .when(fields["ingested_at"].isNull(), "bad_ingested_at"))
-    out = v.withColumn("reason", reason)
-    for name, col in fields.items():
-        out = out.withColumn(name, col)
-    return out.drop("_v")
+              .when(F.coalesce(F.length(F.trim(F.col("_t_ticker"))), F.lit(0)) == 0,
+                    "no_ticker")
+              .when(F.col("_p_date").isNull(), "bad_date")
+              .when(F.col("_p_close").isNull(), "bad_close")
+              .when(F.col("_p_ingested_at").isNull(), "bad_ingested_at"))
+    keep = [c for c in messages.columns if c not in fields]
+    return typed.select(*keep, reason.alias("reason"),
+                        *[F.col(f"_p_{n}").alias(n) for n in fields])
 
 
 TICK_COLUMNS = ["msg_offset", "ticker", "date", "close", "volume", "ingested_at",
