@@ -128,3 +128,14 @@ def test_ar_walk_forward_equals_brute_force(spark, small_dir):
         assert len(got[t]) == len(preds)
         for g, w in zip(got[t], preds):
             assert abs(g - w) <= 1e-6 * max(1.0, abs(w)), (t, g, w)
+
+
+def test_stored_sequence_parameters_reproduce_the_fit(spark, small_dir):
+    """Scoring from stored coefficients gives the fitted predictions back."""
+    fit = {(r["ticker"], r["date"]): r["predicted"]
+           for r in model_jobs.sequence_fit(spark, small_dir).collect()}
+    back = {(r["ticker"], r["date"]): r["predicted"]
+            for r in model_jobs.sequence_predict(spark, small_dir).collect()}
+    assert fit and set(fit) == set(back)
+    for k, v in fit.items():
+        assert abs(back[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, back[k], v)
