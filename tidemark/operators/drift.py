@@ -4,7 +4,8 @@ Samples are long tables ``(ticker, feature, value)``.  Both are reduced to
 counts per distinct value, so copies and repeated prices collapse in a
 partial aggregate; the cumulative curves behind the Kolmogorov-Smirnov and
 Wasserstein statistics are running sums over the distinct values of one
-(ticker, feature).  The test for each column follows the sample size and
+(ticker, feature), computed over a range-partitioned sort so that a hot
+ticker's values never sit in one task.  The test for each column follows the sample size and
 the number of distinct values:
 
 * reference rows ``n <= 1000``: more than 5 values -> KS at 5%; 3 to 5 ->
@@ -38,6 +39,51 @@ def value_counts(reference: DataFrame, current: DataFrame) -> DataFrame:
             .groupBy(*KEY, "value").agg(F.sum("_r").alias("r"), F.sum("_c").alias("c")))
 
 
+
+
+def cumulative_counts(vc: DataFrame) -> DataFrame:
+    """Adds the cumulative shares ``_fr``, ``_fc`` (counts up to and including
+    each value over the totals ``n``, ``m``), ``u`` (distinct values),
+    ``_next`` (the next larger value) and ``_rank`` (1 for the smallest
+    value) within each (ticker, feature).
+
+    A window partitioned by (ticker, feature) would sort a hot ticker's
+    values in one task.  Instead rows are range-partitioned on
+    ``(ticker, feature, value)``, so a hot key spreads over many sorted
+    partitions; each partition runs its sums locally and adds, per key,
+    the totals of the earlier partitions, taken from a table with one row
+    per (partition, key).
+    """
+    parts = max(1, vc.sparkSession.sparkContext.defaultParallelism)
+    order = [*KEY, "value"]
+    ids = (vc.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+           .withColumn("_id", F.monotonically_increasing_id())
+           .withColumn("_pid", F.shiftright("_id", 33)))
+    chunks = ids.groupBy("_pid", *KEY).agg(F.sum("r").alias("_cr"), F.sum("c").alias("_cc"),
+                                           F.count(F.lit(1)).alias("_cu"),
+                                           F.min("value").alias("_cmin"))
+    by_key = Window.partitionBy(*KEY)
+    earlier = Window.partitionBy(*KEY).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*KEY).orderBy("_pid")
+    chunks = chunks.select(
+        "_pid", *KEY,
+        F.sum("_cr").over(by_key).alias("n"), F.sum("_cc").over(by_key).alias("m"),
+        F.sum("_cu").over(by_key).alias("u"),
+        F.coalesce(F.sum("_cr").over(earlier), F.lit(0)).alias("_or"),
+        F.coalesce(F.sum("_cc").over(earlier), F.lit(0)).alias("_oc"),
+        F.coalesce(F.sum("_cu").over(earlier), F.lit(0)).alias("_ou"),
+        F.lead("_cmin").over(later).alias("_after"))
+    local = Window.partitionBy("_pid", *KEY).orderBy("value")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = ids.join(chunks, ["_pid", *KEY])
+    return (j.withColumn("_fr", F.try_divide(F.col("_or") + F.sum("r").over(upto), F.col("n")))
+            .withColumn("_fc", F.try_divide(F.col("_oc") + F.sum("c").over(upto), F.col("m")))
+            .withColumn("_next", F.coalesce(F.lead("value").over(local), F.col("_after")))
+            .withColumn("_rank", F.col("_ou") + F.row_number().over(local))
+            .drop("_id", "_pid", "_or", "_oc", "_ou", "_after"))
+
+
 def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
     """Every statistic for every (ticker, feature) present in both samples.
 
@@ -45,16 +91,7 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
     ref_std, w_score, w_drift, chi2, chi2_drift, z_stat, z_drift, js,
     js_drift``, the chosen ``test`` and its ``drift`` verdict.
     """
-    vc = value_counts(reference, current)
-    part = Window.partitionBy(*KEY)
-    ordered = part.orderBy("value")
-    cum = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vc = (vc.withColumn("n", F.sum("r").over(part)).withColumn("m", F.sum("c").over(part))
-          .withColumn("u", F.count(F.lit(1)).over(part))
-          .withColumn("_fr", F.try_divide(F.sum("r").over(cum), F.col("n")))
-          .withColumn("_fc", F.try_divide(F.sum("c").over(cum), F.col("m")))
-          .withColumn("_next", F.lead("value").over(ordered))
-          .withColumn("_rank", F.row_number().over(ordered)))
+    vc = cumulative_counts(value_counts(reference, current))
     pr, pc = F.try_divide(F.col("r"), F.col("n")), F.try_divide(F.col("c"), F.col("m"))
     mid = (pr + pc) / 2
     expected = F.col("m") * pr
