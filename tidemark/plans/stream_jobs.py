@@ -255,18 +255,24 @@ def champion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _champions(spark, data_dir, tickers)
 
 
-def inference_sink(data_dir: str):
+def inference_sink(store_path: str, champions_path: str):
     """Score ready windows with each ticker's champion, re-read per batch.
 
-    The stored model of a champion is its calibration ``a + b·p`` applied
-    to the window's last close; a ticker whose champion has no stored model
-    gets a NULL prediction and model ``none``.
+    The model store and the champion table are written once, before the
+    stream starts, and read again by every batch, so a refreshed store is
+    picked up without rescanning the forecasts.  The stored model of a
+    champion is its calibration ``a + b·p`` applied to the window's last
+    close; a ticker whose champion has no stored model gets a NULL
+    prediction and model ``none``.
     """
     def sink(batch: DataFrame, batch_id: int, out_dir: str):
         spark = batch.sparkSession
-        fc = met.clean_forecasts(read_table(spark, data_dir, "model_forecasts"))
-        champs = reg.champion_lookup(batch.select("ticker").distinct(), fc)
-        models = reg.load_champion_models(reg.calibration_models(fc), champs)
+        stored = spark.read.parquet(store_path)
+        known = spark.read.parquet(champions_path)
+        champs = (batch.select("ticker").distinct().join(known, "ticker", "left")
+                  .withColumn("model_name",
+                              F.coalesce("model_name", F.lit(reg.DEFAULT_CHAMPION))))
+        models = reg.load_champion_models(stored, champs)
         ready = batch.filter("ready").select("msg_offset", "ticker", "date", "window")
         j = ready.join(models.select("ticker", "model", "params"), "ticker", "left")
         last = F.element_at("window", -1)
@@ -279,7 +285,13 @@ def inference_sink(data_dir: str):
 
 
 def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _stream(spark, data_dir, "tick_inference", [inference_sink(data_dir)])
+    fc = met.clean_forecasts(read_table(spark, data_dir, "model_forecasts"))
+    root = job_dir(spark, "serving_models")
+    reg.calibration_models(fc).write.mode("overwrite").parquet(f"{root}/store")
+    tickers = fc.select("ticker").distinct()
+    reg.champion_lookup(tickers, fc).write.mode("overwrite").parquet(f"{root}/champions")
+    out = _stream(spark, data_dir, "tick_inference",
+                  [inference_sink(f"{root}/store", f"{root}/champions")])
     path = f"{out}/inference"
     if not fs.exists(path, spark):
         return spark.createDataFrame([], "msg_offset long, ticker string, date date, "
