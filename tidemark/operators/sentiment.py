@@ -54,12 +54,12 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "headli
     nothing is weighted) and ``score`` is their dominant polarity, rounded
     to 6 places.  Returns ``text_col, pos, neg, neu, score``.
     """
-    words = (lexicon.filter(F.col("kind") == "word")
-             .select(F.col("term").alias("_tok"), F.col("valence").alias("_val")))
-    negators = (lexicon.filter(F.col("kind") == "negator")
-                .select(F.col("term").alias("_ptok"), F.lit(True).alias("_after_neg")))
-    neg_terms = lexicon.filter(F.col("kind") == "negator").select(
-        F.col("term").alias("_tok"), F.lit(True).alias("_is_neg"))
+    terms = lexicon.select(
+        F.col("term").alias("_tok"),
+        F.when(F.col("kind") == "word", F.col("valence")).alias("_val"),
+        (F.col("kind") == "negator").alias("_is_neg"))
+    negators = terms.filter("_is_neg").select(F.col("_tok").alias("_ptok"),
+                                              F.lit(True).alias("_after_neg"))
     distinct = texts.select(F.col(text_col).alias("_text")).distinct()
     toks = distinct.withColumn("_toks", tokens(F.col("_text")))
     prev = F.concat(F.array(F.lit(None).cast("string")),
@@ -68,11 +68,10 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "headli
         "_text", F.explode_outer(F.arrays_zip(F.col("_toks").alias("t"),
                                               prev.alias("p"))).alias("z"))
     exploded = exploded.select("_text", F.col("z.t").alias("_tok"), F.col("z.p").alias("_ptok"))
-    j = (exploded.join(words, "_tok", "left").join(neg_terms, "_tok", "left")
-         .join(negators, "_ptok", "left"))
+    j = exploded.join(terms, "_tok", "left").join(negators, "_ptok", "left")
     val = F.when(F.col("_after_neg"), -F.col("_val")).otherwise(F.col("_val"))
     weight = (F.when(F.col("_tok").isNull(), F.lit(0.0))
-              .when(F.col("_is_neg"), F.lit(0.0))
+              .when(F.coalesce(F.col("_is_neg"), F.lit(False)), F.lit(0.0))
               .when(F.col("_val").isNotNull(), F.abs(val) + 1)
               .otherwise(F.lit(1.0)))
     j = j.withColumn("_w", weight).withColumn("_v", val)
