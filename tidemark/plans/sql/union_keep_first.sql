@@ -1,12 +1,12 @@
 WITH {headline_scores}, {latest_titles},
 past AS (
-  SELECT h.ticker, h.date, CAST(round(avg(CAST(s.score AS DECIMAL(20,6))), 6) AS DOUBLE) AS lexicon_score
+  SELECT h.ticker, h.date, (CAST(sign(sum(CAST(round(s.score * 1000000) AS BIGINT))) * ((2 * abs(sum(CAST(round(s.score * 1000000) AS BIGINT))) + count(s.score)) // NULLIF(2 * count(s.score), 0)) AS DOUBLE) / 1000000.0) AS lexicon_score
   FROM headlines h JOIN headline_scores s ON s.headline = h.headline
   GROUP BY h.ticker, h.date
 ),
 per_ticker AS (
   SELECT t.ticker, coalesce(p.s, 0.0) AS lexicon_score FROM latest_titles t LEFT JOIN (
-    SELECT u.ticker, CAST(round(avg(CAST(s.score AS DECIMAL(20,6))), 6) AS DOUBLE) AS s
+    SELECT u.ticker, (CAST(sign(sum(CAST(round(s.score * 1000000) AS BIGINT))) * ((2 * abs(sum(CAST(round(s.score * 1000000) AS BIGINT))) + count(s.score)) // NULLIF(2 * count(s.score), 0)) AS DOUBLE) / 1000000.0) AS s
     FROM (SELECT ticker, unnest(headlines) AS headline FROM latest_titles) AS u
     JOIN headline_scores s ON s.headline = u.headline GROUP BY u.ticker) AS p
   ON p.ticker = t.ticker
