@@ -103,3 +103,18 @@ def test_registry_versions_and_archive(spark):
     assert out[("Production-A", 2)]["model"] == "BiLSTM"
     assert out[("Production-B", 1)]["stage"] == "Production"
     assert len(out) == 3
+
+
+def test_bars_scan_pushes_ticker_and_time_bounds(spark, small_dir):
+    from tidemark.plans import jobs
+    df = jobs.bars_scan(spark, small_dir, tickers=["^QXM"], start="2025-01-01",
+                        end="2025-07-01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "bar_time" in plan and "ticker" in plan
+    rows = df.collect()
+    assert rows
+    for r in rows:
+        assert r["ticker"] == "^QXM"
+        assert dt.date(2025, 1, 1) <= r["date"] < dt.date(2025, 7, 1)
+    empty = jobs.bars_scan(spark, small_dir, tickers=["NO-SUCH"], start="2025-01-01")
+    assert empty.count() == 0
