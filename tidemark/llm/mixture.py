@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import read
 
+PLANNED = ("size", "source_size", "target", "taken", "repeats", "parts")
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -79,12 +80,13 @@ def plan(docs: DataFrame, size: Column, seed: int = 0, block: int = 64, shard_wo
 
     ``docs`` has ``doc_id`` and ``source``; ``size`` counts a document's words.
     Adds ``size``, ``source_size``, ``target``, ``taken``, and the parts taken:
-    ``repeats`` whole copies, then the word ranges ``parts``.  All rows stay;
+    ``repeats`` whole copies, then the word ranges ``parts``; these replace columns
+    of the same names.  All rows stay;
     repeated rows count as documents of their own, empty ones take nothing.
     Shards hold about ``shard_words``, or more if there would be more than
     ``most_shards``.  The same rows and seed give the same plan.
     """
-    sized = docs.withColumn("size", size)
+    sized = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"), size.alias("size"))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), most_repeats)
     everything = Window.partitionBy(F.lit(0))
     words = F.sum("source_size").over(everything)
@@ -118,7 +120,7 @@ def plan(docs: DataFrame, size: Column, seed: int = 0, block: int = 64, shard_wo
     return (placed.withColumn("parts", parts)
             .withColumn("taken", (F.col("repeats") * F.col("size") + F.aggregate(
                 "parts", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])).cast("long"))
-            .select(*docs.columns, "size", "source_size", "target", "taken", "repeats", "parts"))
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in PLANNED), *PLANNED))
 
 
 def mixed_texts(planned: DataFrame) -> DataFrame:
