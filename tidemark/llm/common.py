@@ -20,7 +20,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = job_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.written_to = path
+    return table
+
+
+def remove_folder(path: str, spark: SparkSession) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that :func:`written` made and that nothing reads any more."""
+    remove_folder(table.written_to, table.sparkSession)
 
 
 def prepare(spark: SparkSession) -> None:

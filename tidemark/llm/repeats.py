@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import prepare, read, written
+from tidemark.llm.common import discard, prepare, read, written
 from tidemark.llm.shingles import BASE, mixed, portions, powers
 
 WINDOW = 128  # places among which a string's anchor is chosen
@@ -100,20 +100,25 @@ def anchored_suffixes(docs: DataFrame, length: int) -> DataFrame:
 def refine(suffixes: DataFrame) -> DataFrame:
     """Refine the blocks of all shards by prefix, then by stretch.
 
+    The written table of suffixes is deleted once it has been read.
+
     Keeps suffixes whose prefix occurs again, with the size of their stretch's
     block.  ``single`` marks those whose strings must be compared one by one: the
     ones alone in their block, and one suffix for each other block beside them.
     """
     shared = suffixes.groupBy("prefix").count().filter("count > 1").select("prefix")
     open_blocks = written(suffixes.join(shared, "prefix"), "open-blocks")
+    discard(suffixes)
     stretches = open_blocks.groupBy("prefix", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("leader"))
-    mixed_blocks = stretches.groupBy("prefix").agg(
-        (F.min("copies") == 1).alias("open"))
+    mixed_blocks = written(stretches.groupBy("prefix").agg(
+        (F.min("copies") == 1).alias("open")), "mixed-blocks")
     sizes = stretches.join(mixed_blocks, "prefix")
     leads = F.struct("doc_id", "first") == F.col("leader")
-    return (open_blocks.join(sizes, ["prefix", "stretch"])
-            .withColumn("single", F.col("open") & leads).drop("open", "leader", "stretch"))
+    refined = written(open_blocks.join(sizes, ["prefix", "stretch"]).withColumn(
+        "single", F.col("open") & leads).drop("open", "leader", "stretch"), "refined")
+    discard(open_blocks)
+    return refined
 
 
 def single_strings(docs: DataFrame, refined: DataFrame, length: int) -> DataFrame:
@@ -167,7 +172,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, out: str = "spans") -> Da
     prepare(docs.sparkSession)
     texts = (docs.filter("doc_id is not null")
              .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    refined = written(refine(written(anchored_suffixes(texts, length), "suffixes")), "refined")
+    refined = refine(written(anchored_suffixes(texts, length), "suffixes"))
     whole = refined.filter("copies > 1").select("doc_id", "first", "strings")
     single = single_strings(texts, refined, length).withColumn("strings", F.lit(1))
     starts = whole.union(single).groupBy("doc_id").agg(
