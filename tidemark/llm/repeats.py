@@ -71,7 +71,7 @@ class Shard:
 
 
 def shards(texts: list[str]):
-    """Shards of a few megabytes with the number of their first text."""
+    """Shards of about a megabyte with the number of their first text."""
     for start, end in portions(texts):
         yield start, Shard([t.encode() for t in texts[start:end]])
 
