@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, written
 
 PLANNED = ("size", "source_size", "target", "taken", "repeats", "parts")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,18 +84,21 @@ def plan(docs: DataFrame, size: Column, seed: int = 0, block: int = 64, shard_wo
     of the same names.  All rows stay;
     repeated rows count as documents of their own, empty ones take nothing.
     Shards hold about ``shard_words``, or more if there would be more than
-    ``most_shards``.  The same rows and seed give the same plan.
+    ``most_shards``.  The same rows and seed give the same plan.  The quotas of the
+    sources are written first, so the planner knows their size and sends them to the
+    documents if they are few, rather than bring a source's documents together.
     """
     sized = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"), size.alias("size"))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), most_repeats)
     everything = Window.partitionBy(F.lit(0))
     words = F.sum("source_size").over(everything)
     shard_size = F.greatest(F.lit(float(shard_words)), words / most_shards)
-    quotas = apportion(
+    quotas = written(apportion(
         sources.withColumn("blocks", F.round(words / block).cast("long"))
         .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_size)))
         .withColumn("unit", F.coalesce(F.hash("source"), F.lit(0))).withColumn("all", F.lit(0)),
-        ["all"], "target", "blocks", "quota").select("source", "source_size", "target", "shards", "quota")
+        ["all"], "target", "blocks", "quota").select(
+            "source", "source_size", "target", "shards", "quota"), "source-quotas")
     dealt = (sized.withColumn("same", F.struct("source"))
              .join(quotas.withColumn("same", F.struct("source")).drop("source"), "same")
              .withColumn("unit", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("shards"))))
