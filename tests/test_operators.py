@@ -118,3 +118,28 @@ def test_bars_scan_pushes_ticker_and_time_bounds(spark, small_dir):
         assert dt.date(2025, 1, 1) <= r["date"] < dt.date(2025, 7, 1)
     empty = jobs.bars_scan(spark, small_dir, tickers=["NO-SUCH"], start="2025-01-01")
     assert empty.count() == 0
+
+
+def test_ranks_and_cooldown_on_many_rows(spark):
+    """Ranks must fit the rows when columns outside the order are read too."""
+    rows = (spark.range(0, 20000, numPartitions=7)
+            .select(F.xxhash64("id").alias("v"), "id", F.repeat(F.lit("x"), F.pmod("id", F.lit(50)).cast("int"))
+                    .alias("other")))
+    found = sorted((r["v"], r["rank"]) for r in global_rank(rows, [F.col("v")]).collect())
+    assert [rank for _, rank in found] == list(range(1, 20001))
+
+
+def test_maintained_tables_last_between_runs(spark, small_dir, tmp_path):
+    from tidemark.plans import jobs
+
+    root = str(tmp_path)
+    first = jobs.registry_promote(spark, small_dir, table_root=root).count()
+    second = jobs.registry_promote(spark, small_dir, "2026-02-01 00:00:00", table_root=root)
+    assert second.count() == 2 * first and second.agg(F.max("version")).first()[0] == 2
+    champions = [jobs.champion_select(spark, small_dir, day, table_root=root)
+                 for day in ("2026-01-01 00:00:00", "2026-02-01 00:00:00")]
+    assert champions[1].count() == champions[0].count()
+    assert champions[1].select("promoted_at").distinct().count() == 1
+    jobs.run_log(spark, small_dir, table_root=root)
+    runs = jobs.run_log(spark, small_dir, table_root=root)
+    assert spark.read.parquet(f"{root}/runs").count() == 2 * runs.count()

@@ -37,16 +37,6 @@ def round_to(col: Column, places: int) -> Column:
     return F.round(col, places)
 
 
-def report_round(col: Column, places: int = 6) -> Column:
-    """Round a raw double for a report, away from exact decimal ties.
-
-    ``floor(x * 10^p + 0.501) / 10^p`` gives the same digits on any engine
-    whose raw doubles differ only in the last bits.
-    """
-    scale = float(10 ** places)
-    return F.floor(col * F.lit(scale) + F.lit(0.501)) / F.lit(scale)
-
-
 def sign(col: Column) -> Column:
     """-1, 0 or 1 as a double; NULL stays NULL."""
     return F.signum(col)

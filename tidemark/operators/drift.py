@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.ranking import sorted_parts
+
 KEY = ["ticker", "feature"]
 
 # Upper 5% points of the chi-square distribution for 1 to 4 degrees of
@@ -54,11 +56,7 @@ def cumulative_counts(vc: DataFrame) -> DataFrame:
     the totals of the earlier partitions, taken from a table with one row
     per (partition, key).
     """
-    parts = max(1, vc.sparkSession.sparkContext.defaultParallelism)
-    order = [*KEY, "value"]
-    ids = (vc.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-           .withColumn("_id", F.monotonically_increasing_id())
-           .withColumn("_pid", F.shiftright("_id", 33)))
+    ids = sorted_parts(vc, [*KEY, "value"])
     chunks = ids.groupBy("_pid", *KEY).agg(F.sum("r").alias("_cr"), F.sum("c").alias("_cc"),
                                            F.count(F.lit(1)).alias("_cu"),
                                            F.min("value").alias("_cmin"))
@@ -81,7 +79,7 @@ def cumulative_counts(vc: DataFrame) -> DataFrame:
             .withColumn("_fc", F.try_divide(F.col("_oc") + F.sum("c").over(upto), F.col("m")))
             .withColumn("_next", F.coalesce(F.lead("value").over(local), F.col("_after")))
             .withColumn("_rank", F.col("_ou") + F.row_number().over(local))
-            .drop("_id", "_pid", "_or", "_oc", "_ou", "_after"))
+            .drop("_local", "_pid", "_or", "_oc", "_ou", "_after"))
 
 
 def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:

@@ -175,11 +175,10 @@ def forecast_align(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
                     (F.col("bar_close") - F.col("predicted")).alias("error")))
 
 
-def mae_matrix(metrics: DataFrame, models) -> DataFrame:
+def mae_matrix(metrics: DataFrame) -> DataFrame:
     """MAE as a matrix: one row per ticker, one column per model.
 
-    The model list is given, so the pivot needs no pass to find its values
-    and its width is bounded by the model catalogue, not by the data.
+    Every model with a result gets a column, in order of name.
     """
-    return (metrics.groupBy("ticker").pivot("model", list(models))
+    return (metrics.groupBy("ticker").pivot("model")
             .agg(F.first("mae")))

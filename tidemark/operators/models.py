@@ -176,7 +176,10 @@ def tabular_frame(bars: DataFrame, min_rows: int = 100) -> DataFrame:
           .withColumn("log_volume_rel", F.log1p(safe_div(F.col("volume").cast("double"),
                                                          mean_vol)))
           .withColumn("target_ret", safe_div(F.col("next_close"), F.col("close")) - 1))
-    df = df.dropna(subset=TREE_FEATURES + ["next_close", "target_ret"])
+    # A close of 0 has no ratios; such rows stay, with neutral values.
+    relative = ["open_rel", "high_rel", "low_rel"]
+    df = df.withColumns({c: F.when(F.col("close") == 0, 0.0).otherwise(F.col(c)) for c in relative})
+    df = df.dropna(subset=TREE_FEATURES + ["next_close"])
     df = feat.min_history(df, min_rows)
     return feat.chrono_split(df)
 
@@ -186,17 +189,41 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for the training rows.
+    """Training rows dealt out over all cores by a hash of their key.
 
-    Tree learners make one pass over the rows per level or boosting round;
-    a small frame that arrives in one partition (AQE coalesces small
-    shuffles) would keep every pass on one core.  Large inputs already
-    have more partitions and are left alone.
+    Tree learners pass over the rows once per level or boosting round, and
+    sample them by partition, so the same rows must always fall together.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(cores, KEY, ORDER)
+
+
+def _boosted(learner, rows: DataFrame, trees: int, idle: int = 20, **loss):
+    """Fit boosted trees and keep those up to the best validation round.
+
+    Rounds are added until the validation error has not improved for ``idle``
+    rounds, in fits of growing length; the same seed gives the same first trees,
+    so the final fit repeats the rounds up to the best one.
+    """
+    train = _spread(rows.filter(F.col("split") == "train")).cache()
+    validation = rows.filter(F.col("split") == "validation").cache()
+    rounds = min(trees, 2 * idle)
+    while True:
+        model = learner.setMaxIter(rounds).fit(train)
+        errors = model.evaluateEachIteration(validation, **loss)
+        best, waited = 0, 0
+        for k, error in enumerate(errors):
+            best, waited = (k, 0) if error < errors[best] or k == 0 else (best, waited + 1)
+            if waited == idle:
+                break
+        if waited == idle or rounds == trees:
+            break
+        rounds = min(trees, 2 * rounds)
+    if best + 1 < rounds:
+        model = learner.setMaxIter(best + 1).fit(train)
+    train.unpersist()
+    validation.unpersist()
+    return model
 
 
 def boosted_regression(frame: DataFrame, trees: int = 500, depth: int = 6, rate: float = 0.05,
@@ -204,13 +231,11 @@ def boosted_regression(frame: DataFrame, trees: int = 500, depth: int = 6, rate:
     """Gradient-boosted trees on the next-row return, with the validation
     rows as the early-stopping set; the predicted close is
     ``close·(1 + predicted return)``."""
-    data = _assembled(frame).withColumn("is_val", F.col("split") == "validation")
-    fit_rows = _spread(data.filter(F.col("split") != "test"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="target_ret", maxIter=trees,
-                       maxDepth=depth, stepSize=rate, subsamplingRate=sample,
-                       featureSubsetStrategy=str(sample), validationIndicatorCol="is_val",
-                       validationTol=0.01, seed=42)
-    model = gbt.fit(fit_rows)
+    data = _assembled(frame)
+    gbt = GBTRegressor(featuresCol="features", labelCol="target_ret", maxDepth=depth,
+                       stepSize=rate, subsamplingRate=sample, featureSubsetStrategy=str(sample),
+                       seed=42)
+    model = _boosted(gbt, data.filter(F.col("target_ret").isNotNull()), trees, loss="squared")
     test = model.transform(data.filter(F.col("split") == "test"))
     return test.select(KEY, ORDER, F.col("next_close").alias("actual"),
                        (F.col("close") * (1 + F.col("prediction"))).alias("predicted"))
@@ -220,13 +245,11 @@ def boosted_direction(frame: DataFrame, trees: int = 500, depth: int = 6, rate:
                       sample: float = 0.8) -> DataFrame:
     """Gradient-boosted trees with log loss on the next-row up move;
     ``predicted = 1`` exactly when ``p_up >= 0.5``."""
-    data = (_assembled(frame).withColumn("is_val", F.col("split") == "validation")
-            .withColumn("label", F.col("direction").cast("double")))
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees,
-                        maxDepth=depth, stepSize=rate, subsamplingRate=sample,
-                        featureSubsetStrategy=str(sample), validationIndicatorCol="is_val",
-                        validationTol=0.01, lossType="logistic", seed=42)
-    model = gbt.fit(_spread(data.filter(F.col("split") != "test")))
+    data = _assembled(frame).withColumn("label", F.col("direction").cast("double"))
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=depth, stepSize=rate,
+                        subsamplingRate=sample, featureSubsetStrategy=str(sample),
+                        lossType="logistic", seed=42)
+    model = _boosted(gbt, data, trees)
     test = model.transform(data.filter(F.col("split") == "test"))
     p_up = F.element_at(vector_to_array("probability"), 2)
     return test.select(KEY, ORDER, F.col("direction").cast("int").alias("actual"),

@@ -13,17 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import job_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
+def sorted_parts(df: DataFrame, order) -> DataFrame:
+    """Rows in the total order ``order``, cut into sorted parts.
+
+    Adds ``_pid``, the number of the part, and ``_local``, the 0-based place in
+    it.  The numbered rows are written once: range boundaries are drawn from a
+    sample, so computing the sort again for a second use could cut it elsewhere.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    path = job_dir(df.sparkSession, "sorted")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_id", F.monotonically_increasing_id())
+     .withColumn("_pid", F.shiftright("_id", 33))
+     .withColumn("_local", F.col("_id").bitwiseAND(F.lit(_LOW_BITS))).drop("_id")
+     .write.parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
 def global_rank(df: DataFrame, order, out: str = "rank") -> DataFrame:
     """Add a 1-based rank in the total order ``order`` (a list of sort
     columns that makes rows unique)."""
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = sorted_df.withColumn("_id", F.monotonically_increasing_id())
-    ids = (ids.withColumn("_pid", F.shiftright("_id", 33))
-           .withColumn("_local", F.col("_id").bitwiseAND(F.lit(_LOW_BITS))))
+    ids = sorted_parts(df, order)
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid", (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(
@@ -32,7 +47,7 @@ def global_rank(df: DataFrame, order, out: str = "rank") -> DataFrame:
     # One row per partition of the sort: bounded by the partition count.
     ranked = ids.join(F.broadcast(offsets), "_pid")
     return (ranked.withColumn(out, (F.col("_off") + F.col("_local") + 1).cast("int"))
-            .drop("_id", "_pid", "_local", "_off"))
+            .drop("_pid", "_local", "_off"))
 
 
 def top_k(df: DataFrame, order, k: int, out: str = "rank") -> DataFrame:

@@ -2,10 +2,8 @@
 
 Each job takes ``(spark, data_dir)``, reads the landed tables it needs with
 their declared schemas and returns its result as a DataFrame; jobs that
-maintain a table also write it under the session's shared folder.  Raw
-doubles that no rule rounds are reported to 9 decimals
-(:func:`tidemark.functions.columns.report_round`), which keeps reports
-identical across engines whose arithmetic differs only in the last bits.
+maintain a table also write it, under ``table_root`` if that is given, where
+later runs find it, or else under the session's shared folder.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import report_round
 from tidemark.operators import features as feat
 from tidemark.operators import indicators as ind
 from tidemark.operators import metrics as met
@@ -23,21 +20,13 @@ from tidemark.operators import serving as srv
 from tidemark.operators.merge import replace_rows, upsert
 from tidemark.operators.ranking import global_rank
 from tidemark.schemas import BARS, MODEL_METRICS
-from tidemark.session import ensure_utc, job_dir
+from tidemark.session import ensure_utc, job_dir, table_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
 from tidemark.sources import store
 from tidemark.sources.tables import read_table
 
 AS_OF = "2026-01-01"
-REPORT_PLACES = 9
-
-
-def presented(df: DataFrame, *cols: str) -> DataFrame:
-    """Round the named raw double columns for reporting."""
-    for c in cols:
-        df = df.withColumn(c, report_round(F.col(c), REPORT_PLACES))
-    return df
 
 
 def _bars(spark, data_dir):
@@ -107,30 +96,29 @@ def feature_store_read(spark: SparkSession, data_dir: str, ticker: str = "^QXM"
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.ema(_bars(spark, data_dir)))
-    return presented(out.select("ticker", "date", "ema_9", "ema_21", "ema_50"),
-                     "ema_9", "ema_21", "ema_50")
+    return out.select("ticker", "date", "ema_9", "ema_21", "ema_50")
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.rsi_wilder(_bars(spark, data_dir)))
-    return presented(out.select("ticker", "date", "rsi"), "rsi")
+    return out.select("ticker", "date", "rsi")
 
 
 def rsi_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.rsi_adjusted(_bars(spark, data_dir)))
-    return presented(out.select("ticker", "date", "rsi"), "rsi")
+    return out.select("ticker", "date", "rsi")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.macd(_bars(spark, data_dir)))
     cols = ["macd", "macd_signal", "macd_hist"]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.bollinger(_bars(spark, data_dir)))
     cols = ["bb_upper", "bb_mid", "bb_lower", "bb_width"]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def obv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,25 +128,25 @@ def obv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def atr(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.atr(_bars(spark, data_dir)))
-    return presented(out.select("ticker", "date", "atr"), "atr")
+    return out.select("ticker", "date", "atr")
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.price_change(_bars(spark, data_dir)))
     cols = ["price_change_1d", "price_change_5d", "price_change_10d"]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.volatility(_bars(spark, data_dir)))
     cols = ["volatility_10d", "volatility_20d"]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.finish(ind.volume_ratio(_bars(spark, data_dir)))
     cols = ["volume_ma_10", "volume_ratio"]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def direction_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +161,12 @@ def latest_tick(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.indicator_panel(_bars(spark, data_dir))
-    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
-    return presented(out, *raw)
+    return out
 
 
 def indicator_panel_sma_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ind.indicator_panel_sma_seeded(_bars(spark, data_dir))
-    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
-    return presented(out, *raw)
+    return out
 
 
 # Sentiment and features -----------------------------------------------------
@@ -193,7 +179,7 @@ def _news(spark, data_dir):
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches, lex = _news(spark, data_dir)
     out = sen.lexicon_scores(sen.headlines(fetches).select("headline"), lex)
-    return presented(out, "pos", "neg", "neu")
+    return out
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +217,7 @@ def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     out = feat.minmax_transform(_bars(spark, data_dir))
     cols = [f"{c}_s" for c in feat.SCALED_BAR_COLUMNS]
-    return presented(out.select("ticker", "date", *cols), *cols)
+    return out.select("ticker", "date", *cols)
 
 
 def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +231,7 @@ def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = (fc.join(fit, "ticker").withColumn("y", (F.col("predicted") - lo) / rng)
               .select("model", "ticker", "target_date", "y"))
     back = feat.minmax_inverse(scaled, fit, "close", "y", "price")
-    return presented(back.select("model", "ticker", "target_date", "price"), "price")
+    return back.select("model", "ticker", "target_date", "price")
 
 
 def sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +259,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = met.class_report(_forecasts(spark, data_dir))
-    return presented(out, "precision", "recall", "f1")
+    return out
 
 
-def model_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metrics_refresh(spark: SparkSession, data_dir: str,
+                          table_root: str | None = None) -> DataFrame:
     """Compute regression metrics and upsert them into the metrics table."""
     fc = _forecasts(spark, data_dir)
     m = met.regression_metrics(fc).join(met.directional_accuracy(fc), ["model", "ticker"], "left")
@@ -289,11 +276,10 @@ def model_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rmse").cast("decimal(12,4)").alias("rmse"),
         F.col("dir_accuracy").cast("decimal(6,4)").alias("dir_accuracy"),
         "trained_at")
-    root = f"{job_dir(spark, 'model_metrics')}"
+    root = table_dir(spark, "model_metrics", table_root)
     current = store.read_latest(spark, root, MODEL_METRICS)
     merged = replace_rows(current, rows, ["model_name", "ticker"])
-    store.commit(merged, root, 1)
-    return store.read_latest(spark, root, MODEL_METRICS)
+    return store.replace(merged, root)
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,14 +313,14 @@ def best_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_select(spark: SparkSession, data_dir: str,
-                    run_time: str = "2026-01-01 00:00:00") -> DataFrame:
+                    run_time: str = "2026-01-01 00:00:00",
+                    table_root: str | None = None) -> DataFrame:
     """Choose champions and upsert them into the production models table."""
     m = met.regression_metrics(_forecasts(spark, data_dir))
     champs = reg.champion_select(m, run_time)
-    root = job_dir(spark, "production_models")
+    root = table_dir(spark, "production_models", table_root)
     current = store.read_latest(spark, root, champs.schema)
-    store.commit(replace_rows(current, champs, ["ticker"]), root, 1)
-    return store.read_latest(spark, root, champs.schema)
+    return store.replace(replace_rows(current, champs, ["ticker"]), root)
 
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,18 +329,17 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.best_run(fc, champs)
 
 
-def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, data_dir: str,
+            table_root: str | None = None) -> DataFrame:
     """Append one tracked run per run id to the runs table."""
     runs = reg.run_log(_forecasts(spark, data_dir))
-    root = job_dir(spark, "runs")
-    store.append(runs, root, 0)
-    return spark.read.parquet(f"{root}/batch=0").select(
+    return store.add(runs, table_dir(spark, "runs", table_root)).select(
         "run_id", "run_name", "model", "ticker", "metrics")
 
 
 def forecast_align(spark: SparkSession, data_dir: str) -> DataFrame:
     out = met.forecast_align(_forecasts(spark, data_dir), _bars(spark, data_dir))
-    return presented(out, "error")
+    return out
 
 
 def results_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,21 +354,21 @@ def results_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def mae_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression MAE with one row per ticker and one column per model."""
     m = met.regression_metrics(_forecasts(spark, data_dir))
-    models = ["LSTM-Baseline", "FinBERT-LSTM", "GRU", "BiLSTM", "CNN-LSTM", "XGBoost",
-              "LightGBM", "ARIMA", "Prophet"]
-    return met.mae_matrix(m, models)
+    return met.mae_matrix(m)
 
 
 def registry_promote(spark: SparkSession, data_dir: str,
-                     run_time: str = "2026-01-01 00:00:00") -> DataFrame:
+                     run_time: str = "2026-01-01 00:00:00",
+                     table_root: str | None = None) -> DataFrame:
     """Register each ticker's champion run as a new production version."""
     fc = _forecasts(spark, data_dir)
     champs = reg.champion_select(met.regression_metrics(fc), run_time)
     runs = reg.best_run(fc, champs).join(champs.select("ticker", "promoted_at"), "ticker")
-    empty = spark.createDataFrame([], "name string, ticker string, version int, model string, "
-                                      "run_id string, promoted_at timestamp, stage string, "
-                                      "valid_to timestamp")
-    return reg.registry_promote(empty, runs)
+    root = table_dir(spark, "model_registry", table_root)
+    history = store.read_latest(spark, root, "name string, ticker string, version int, "
+                                             "model string, run_id string, promoted_at timestamp, "
+                                             "stage string, valid_to timestamp")
+    return store.replace(reg.registry_promote(history, runs), root)
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,11 +387,12 @@ def regression_report(spark: SparkSession, data_dir: str,
     fc = read_table(spark, data_dir, "model_forecasts").dropDuplicates().filter(
         F.col("predicted").isNotNull())
     out = met.regression_report(fc, split_date)
-    return presented(out, "mean_error", "mae", "mape", "error_std", "p05", "p95")
+    return out
 
 
 def retrain_log(spark: SparkSession, data_dir: str,
-                run_time: str = "2026-01-01 00:00:00") -> DataFrame:
+                run_time: str = "2026-01-01 00:00:00",
+                table_root: str | None = None) -> DataFrame:
     """Append a retraining record: best MAE before and after the run.
 
     The old value is the best MAE among forecasts produced before the
@@ -427,9 +413,7 @@ def retrain_log(spark: SparkSession, data_dir: str,
         F.col("new_mae").cast("decimal(12,4)").alias("new_mae"),
         (F.col("old_mae").isNull() | (F.col("new_mae") < F.col("old_mae"))).alias("promoted"),
         F.to_timestamp(F.lit(run_time)).alias("trained_at"))
-    root = job_dir(spark, "retraining_log")
-    store.append(log, root, 0)
-    return spark.read.parquet(f"{root}/batch=0")
+    return store.add(log, table_dir(spark, "retraining_log", table_root))
 
 
 # Served predictions ---------------------------------------------------------
@@ -584,7 +568,7 @@ def dominant_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = (F.when(F.col("pos").isNull(), "none")
            .when((F.col("pos") >= F.col("neg")) & (F.col("pos") >= F.col("neu")), "pos")
            .when(F.col("neg") >= F.col("neu"), "neg").otherwise("neu"))
-    return presented(out.withColumn("polarity", cls), "pos", "neg", "neu").select(
+    return out.withColumn("polarity", cls).select(
         "headline", "pos", "neg", "neu", "polarity", "score")
 
 

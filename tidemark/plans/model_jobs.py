@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import blank_to_null, report_round
+from tidemark.functions.columns import blank_to_null
 from tidemark.operators import features as feat
 from tidemark.operators import indicators as ind
 from tidemark.operators import metrics as met
@@ -21,7 +21,6 @@ from tidemark.sources import news as news_src
 from tidemark.sources import store
 from tidemark.sources.tables import read_table
 
-PLACES = 9
 
 
 def _bars(spark, data_dir):
@@ -37,12 +36,6 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _round(df, *cols):
-    for c in cols:
-        df = df.withColumn(c, report_round(F.col(c), PLACES))
-    return df
-
-
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars -> training indicators -> daily lexicon sentiment ->
     merge with a per-ticker forward fill: one lazy plan."""
@@ -56,12 +49,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table and write it partitioned by ticker."""
     path = f"{job_dir(spark, 'features')}/features"
-    bars_src.write_bars(build_features(spark, data_dir), path)
-    stored = spark.read.parquet(path)
+    features = build_features(spark, data_dir)
+    bars_src.write_bars(features, path)
+    stored = spark.read.schema(features.schema).parquet(path)
     cols = ["ticker", "date", "open", "high", "low", "close", "volume",
             *ind.PANEL_COLUMNS, "lexicon_score"]
-    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
-    return _round(stored.select(*cols), *raw)
+    return stored.select(*cols)
 
 
 def classifier_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +86,7 @@ def sequence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.first("coef").alias("coef"))
      .withColumn("model", F.lit("WindowRidge"))
      .write.mode("overwrite").parquet(f"{path}-params"))
-    return _round(stored.select("ticker", "date", "actual", "predicted"), "predicted")
+    return stored.select("ticker", "date", "actual", "predicted")
 
 
 def _frame(spark, data_dir):
@@ -104,11 +97,11 @@ def _frame(spark, data_dir):
 
 
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _round(mdl.boosted_regression(_frame(spark, data_dir)), "predicted")
+    return mdl.boosted_regression(_frame(spark, data_dir))
 
 
 def boosted_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _round(mdl.boosted_direction(_frame(spark, data_dir)), "p_up")
+    return mdl.boosted_direction(_frame(spark, data_dir))
 
 
 def forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +110,15 @@ def forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model = mdl.fit_forest(_frame(spark, data_dir))
-    return _round(mdl.feature_importance(model, spark), "importance")
+    return mdl.feature_importance(model, spark)
 
 
 def ar_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _round(mdl.ar_walk_forward(_bars(spark, data_dir)), "predicted")
+    return mdl.ar_walk_forward(_bars(spark, data_dir))
 
 
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _round(mdl.stationarity_test(_bars(spark, data_dir)), "adf_stat", "crit_5pct")
+    return mdl.stationarity_test(_bars(spark, data_dir))
 
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +126,7 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = sen.daily_sentiment(read_table(spark, data_dir, "news_fetches"),
                                 read_table(spark, data_dir, "sentiment_lexicon"))
     merged = feat.merge_features(bars, daily)
-    return _round(mdl.additive_forecast(merged), "predicted")
+    return mdl.additive_forecast(merged)
 
 
 SWEEP_STATUS = "model string, task string, status string, error string"
@@ -186,7 +179,7 @@ def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
             tag(build(), name, task).write.mode("overwrite").parquet(f"{root}/model={name}")
             return (name, task, "ok", None)
         except Exception as exc:
-            return (name, task, "failed", f"{type(exc).__name__}: {str(exc)[:500]}")
+            return (name, task, "failed", f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         status = list(pool.map(run, builders))
@@ -265,10 +258,10 @@ def feature_pipeline(spark: SparkSession, data_dir: str, with_sentiment: bool =
     if with_sentiment:
         return feature_store_build(spark, data_dir)
     path = f"{job_dir(spark, 'technical_features')}/features"
-    bars_src.write_bars(ind.indicator_panel(_bars(spark, data_dir)), path)
+    panel = ind.indicator_panel(_bars(spark, data_dir))
+    bars_src.write_bars(panel, path)
     cols = ["ticker", "date", "open", "high", "low", "close", "volume", *ind.PANEL_COLUMNS]
-    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
-    return _round(spark.read.parquet(path).select(*cols), *raw)
+    return spark.read.schema(panel.schema).parquet(path).select(*cols)
 
 
 def feature_store_write(spark: SparkSession, data_dir: str, fmt: str = "csv") -> DataFrame:
@@ -284,8 +277,7 @@ def feature_store_write(spark: SparkSession, data_dir: str, fmt: str = "csv") ->
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).partitionBy("ticker").format(fmt).save(path))
     back = spark.read.schema(feats.schema).option("header", True).format(fmt).load(path)
-    raw = [c for c in ind.PANEL_COLUMNS if c not in ("direction", "obv")]
-    return _round(back.select(*cols), *raw)
+    return back.select(*cols)
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,16 +285,17 @@ def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     union of every non-empty ticker series (a ticker without rows has no
     folder and contributes nothing)."""
     path = f"{job_dir(spark, 'series')}/bars"
-    bars_src.write_bars(_bars(spark, data_dir), path)
-    return spark.read.parquet(path).select("ticker", "date", "close", "volume")
+    bars = _bars(spark, data_dir)
+    bars_src.write_bars(bars, path)
+    return spark.read.schema(bars.schema).parquet(path).select("ticker", "date", "close", "volume")
 
 
 def tabular_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree-model rows: scale-free features, next close and up-move
     targets and the time split; incomplete rows dropped, nothing scaled."""
     frame = mdl.tabular_frame(_bars(spark, data_dir))
-    return _round(frame.select("ticker", "date", *mdl.TREE_FEATURES, "next_close",
-                               "direction", "split"), *mdl.TREE_FEATURES)
+    return frame.select("ticker", "date", *mdl.TREE_FEATURES, "next_close",
+                        "direction", "split")
 
 
 def sequence_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +319,7 @@ def sequence_predict(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("close_max") - F.col("close_min"))
     out = test.select("ticker", "date", F.col("close").alias("actual"),
                       (dot * rng + F.col("close_min")).alias("predicted"))
-    return _round(out, "predicted")
+    return out
 
 
 def signed_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

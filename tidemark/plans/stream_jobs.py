@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import report_round
 from tidemark.operators import drift as dr
 from tidemark.operators import indicators as ind
 from tidemark.operators import metrics as met
@@ -22,7 +21,7 @@ from tidemark.operators import serving as srv
 from tidemark.operators import ticks as tk
 from tidemark.operators.merge import upsert
 from tidemark.schemas import PREDICTION_STORE
-from tidemark.session import ensure_utc, job_dir
+from tidemark.session import ensure_utc, job_dir, table_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
 from tidemark.sources import fs, store
@@ -32,7 +31,6 @@ from tidemark.streaming.ticks import (read_landed_ticks, start_reject_stream,
                                       start_tick_stream)
 
 AS_OF = "2026-01-01"
-PLACES = 9
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, sinks=(), source=None):
@@ -317,13 +315,12 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = ind.finish(ind.price_change(bars_src.read_clean_bars(spark, data_dir), lags=(1,)))
     long = dr.long_form(bars.select("ticker", "date", "close", "price_change_1d"),
                         ["close", "price_change_1d"])
-    return long.withColumn("value", report_round(F.col("value"), PLACES))
+    return long
 
 
 def drift_current(spark: SparkSession, data_dir: str) -> DataFrame:
     out = tk.drift_blocks(_valid(spark, data_dir))
-    return out.withColumn("ret", report_round(F.col("ret"), PLACES)).withColumn(
-        "volatility", report_round(F.col("volatility"), PLACES))
+    return out
 
 
 def _close_samples(spark, data_dir, min_ticks: int = 20):
@@ -339,15 +336,14 @@ def _close_samples(spark, data_dir, min_ticks: int = 20):
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _close_samples(spark, data_dir)
     s = dr.drift_statistics(ref, cur)
-    return s.select("ticker", "n_ref", "n_cur", report_round(F.col("ks_stat"), PLACES)
-                    .alias("ks_stat"), F.col("ks_drift").alias("drift"))
+    return s.select("ticker", "n_ref", "n_cur", "ks_stat", F.col("ks_drift").alias("drift"))
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _close_samples(spark, data_dir)
     s = dr.drift_statistics(ref, cur)
-    return s.select("ticker", report_round(F.col("wasserstein"), PLACES).alias("wasserstein"),
-                    report_round(F.col("w_score"), PLACES).alias("score"),
+    return s.select("ticker", "wasserstein",
+                    F.col("w_score").alias("score"),
                     F.col("w_drift").alias("drift"))
 
 
@@ -370,7 +366,7 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _candle_samples(spark, data_dir, "candle")
     s = dr.drift_statistics(ref, cur)
     return s.select("ticker", "feature", "n_ref", "n_cur", "n_values",
-                    report_round(F.col("chi2"), PLACES).alias("chi2"),
+                    "chi2",
                     F.col("chi2_drift").alias("drift"))
 
 
@@ -378,7 +374,7 @@ def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _candle_samples(spark, data_dir, "up")
     s = dr.drift_statistics(ref, cur)
     return s.select("ticker", "feature", "n_ref", "n_cur",
-                    report_round(F.col("z_stat"), PLACES).alias("z_stat"),
+                    "z_stat",
                     F.col("z_drift").alias("drift"))
 
 
@@ -386,7 +382,7 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _candle_samples(spark, data_dir, "candle")
     s = dr.drift_statistics(ref, cur)
     return s.select("ticker", "feature", "n_ref", "n_cur",
-                    report_round(F.col("js"), PLACES).alias("js_distance"),
+                    F.col("js").alias("js_distance"),
                     F.col("js_drift").alias("drift"))
 
 
@@ -407,25 +403,25 @@ def _live_feature_samples(spark, data_dir, min_ticks: int = 20):
 def drift_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _live_feature_samples(spark, data_dir)
     shares = dr.drift_share(dr.drift_statistics(ref, cur))
-    return shares.withColumn("drift_share", report_round(F.col("drift_share"), PLACES))
+    return shares
 
 
 def drift_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     ref, cur = _live_feature_samples(spark, data_dir)
     d = dr.drift_decision(dr.drift_share(dr.drift_statistics(ref, cur)))
     return d.select("ticker", "n_columns", "n_drifted",
-                    report_round(F.col("drift_share"), PLACES).alias("drift_share"),
+                    "drift_share",
                     "drift_detected", "emergency")
 
 
 def drift_log(spark: SparkSession, data_dir: str, report_date: str = "2026-01-01",
-              created_at: str = "2026-01-01 00:00:00") -> DataFrame:
+              created_at: str = "2026-01-01 00:00:00",
+              table_root: str | None = None) -> DataFrame:
     """Append one drift report row per checked ticker to the drift log."""
     ref, cur = _live_feature_samples(spark, data_dir)
     d = dr.drift_decision(dr.drift_share(dr.drift_statistics(ref, cur)))
-    root = job_dir(spark, "drift_reports")
-    store.append(dr.drift_log_rows(d, report_date, created_at), root, 0)
-    return spark.read.parquet(f"{root}/batch=0")
+    return store.add(dr.drift_log_rows(d, report_date, created_at),
+                     table_dir(spark, "drift_reports", table_root))
 
 
 def drift_check_sink(bars: DataFrame, emergency_share: float = 0.3):
@@ -479,7 +475,7 @@ def _drift_checks(spark, data_dir):
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _drift_checks(spark, data_dir)
-    return d.withColumn("drift_share", report_round(F.col("drift_share"), PLACES))
+    return d
 
 
 def stream_cooldown(spark: SparkSession, data_dir: str, cooldown_hours: float = 6.0

@@ -66,6 +66,12 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, name: str, root: str | None) -> str:
+    """Where a maintained table lives: ``<root>/<name>``, which lasts between
+    runs, or a new folder for a single run without a root."""
+    return f"{root.rstrip('/')}/{name}" if root else job_dir(spark, name)
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 

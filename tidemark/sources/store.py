@@ -43,6 +43,20 @@ def commit(df: DataFrame, root: str, version: int) -> bool:
     return True
 
 
+def replace(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version and read it back."""
+    commit(df, root, (latest_version(root) or 0) + 1)
+    return read_latest(df.sparkSession, root, df.schema)
+
+
+def add(df: DataFrame, root: str) -> DataFrame:
+    """Append ``df`` to a log as its next batch and read the batch back."""
+    done = [int(name[6:]) for name in fs.list_names(root) if name.startswith("batch=")]
+    batch = max(done, default=-1) + 1
+    append(df, root, batch)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/batch={batch}")
+
+
 def append(df: DataFrame, root: str, batch_id: int) -> bool:
     """Append-only log: each batch lands in its own ``batch=<id>`` folder
     once; a replayed batch id is skipped."""

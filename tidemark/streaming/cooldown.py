@@ -28,14 +28,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import global_rank
+from tidemark.operators.ranking import global_rank, sorted_parts
 from tidemark.session import job_dir
 
 OUT = ("ticker string, check_offset long, checked_at timestamp, drift_share double, "
        "passed boolean")
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def _running_count(df: DataFrame, order, flag: str, out: str) -> DataFrame:
     """Adds ``out``: the number of rows with ``flag`` = 1 strictly before
@@ -45,11 +43,7 @@ def _running_count(df: DataFrame, order, flag: str, out: str) -> DataFrame:
     and adds the totals of the partitions before it (one row per
     partition).
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-           .withColumn("_id", F.monotonically_increasing_id())
-           .withColumn("_pid", F.shiftright("_id", 33))
-           .withColumn("_local", F.col("_id").bitwiseAND(F.lit(_LOW_BITS))))
+    ids = sorted_parts(df, order)
     totals = ids.groupBy("_pid").agg(F.sum(flag).alias("_s"))
     offsets = totals.select("_pid", F.coalesce(F.sum("_s").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -60,7 +54,7 @@ def _running_count(df: DataFrame, order, flag: str, out: str) -> DataFrame:
     # One row per sort partition: bounded by the partition count.
     return (ids.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.col("_off") + before).cast("long"))
-            .drop("_id", "_pid", "_local", "_off"))
+            .drop("_pid", "_local", "_off"))
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
