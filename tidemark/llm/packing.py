@@ -31,7 +31,7 @@ class WordEncoder:
     own, so each distinct word is encoded once and then looked up.
     """
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -83,9 +83,9 @@ def encoded(encoder: WordEncoder, texts: list[str], at_once: int = 256):
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remembered: int) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, remembered)
 
 
 def assign(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[int, int, int, int]]:
@@ -129,7 +129,8 @@ def assign(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[in
 
 def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
          capacity: int = 4096, end_id: int = 2, quadratic: float = 1 / 4096,
-         group_tokens: int = 1 << 23, with_ids: bool = False) -> DataFrame:
+         group_tokens: int = 1 << 23, with_ids: bool = False,
+         remembered_words: int = 1_500_000) -> DataFrame:
     """Cut and place all documents into sequences of at most ``capacity`` tokens.
 
     A document is its token ids followed by ``end_id``; a null text is only that
@@ -139,7 +140,8 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
     Returns one row per piece: the document, where the piece starts in it, its
     length and checksum, the tokens of the document, its sequence and place
     there, and the estimated cost of the sequence.  ``with_ids`` adds the token
-    ids as little-endian 32-bit numbers.
+    ids as little-endian 32-bit numbers.  Each Python worker keeps the ids of up to
+    about ``remembered_words`` words, some 250 bytes each, for as long as it lives.
     """
     prepare(docs.sparkSession)
 
@@ -163,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
     def groups(batches):
         from pyspark import TaskContext
 
-        encoder, end = word_encoder(tokenizer_path), np.array([end_id], "<u4")
+        encoder, end = word_encoder(tokenizer_path, remembered_words), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         keys, tokens, held = [], [], 0
         for batch in batches:
