@@ -145,6 +145,7 @@ def test_quality_on_held_out_documents(spark, data_root):
 
 def test_quality_of_odd_rows(spark, rows):
     docs = frame(spark, rows)
-    for model in (quality.fit(docs), quality.fit(docs.limit(0))):
+    known = docs.select("label", quality.statistics(F.col("text")).alias("x"))
+    for model in (quality.fit(known), quality.fit(known.limit(0))):
         found = quality.score(docs, model).collect()
         assert len(found) == len(rows) and all(0 <= r["score"] <= 1 for r in found)

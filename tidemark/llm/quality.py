@@ -71,9 +71,10 @@ class Discriminant:
         return 1 / (1 + np.exp(-gap))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label",
-        shrinkage: float = 0.1) -> Discriminant:
-    """Fit the two classes on every row whose label is 0 or 1.
+def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
+    """Fit the two classes on every row whose ``label`` is 0 or 1.
+
+    The other column, ``x``, holds the :func:`statistics` of the text.
 
     Only sums of the statistics and of their products leave the executors.  A
     class without rows takes the pooled mean and covariance, so that scores
@@ -81,8 +82,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
     """
     prepare(labelled.sparkSession)
     size = len(STATISTICS)
-    rows = (labelled.filter(F.col(label).isin(0, 1))
-            .select(F.col(label).cast("int").alias("label"), statistics(F.col(text)).alias("x")))
+    rows = labelled.filter(F.col("label").isin(0, 1)).select(F.col("label").cast("int"), "x")
 
     def moments(batches):
         for batch in batches:
@@ -137,14 +137,16 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the documents that a model may learn from.
+    """Statistics and labels of the documents that a model may learn from.
 
+    Texts are reduced before the join, so only a few numbers of each are shuffled.
     Labels that are null take no part; of several labels of a document the
     largest counts.
     """
     known = (labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("label")))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    prepare(docs.sparkSession)
+    return docs.select("doc_id", statistics(F.col("text")).alias("x")).join(known, "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
