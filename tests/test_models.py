@@ -139,3 +139,12 @@ def test_stored_sequence_parameters_reproduce_the_fit(spark, small_dir):
     assert fit and set(fit) == set(back)
     for k, v in fit.items():
         assert abs(back[k] - v) <= 1e-6 * max(1.0, abs(v)), (k, back[k], v)
+
+
+def test_series_without_a_unit_root_test_keep_a_row(spark):
+    bars = spark.range(40).selectExpr(
+        "explode(array('FLAT', 'LONG', 'SHORT')) AS ticker", "date_add(date'2025-01-01', int(id)) AS date",
+        "id").selectExpr("ticker", "date", "if(ticker = 'FLAT', 5.0D, 10 + sin(id * id)) AS close", "id")
+    rows = mdl.stationarity_test(bars.filter("ticker != 'SHORT' OR id < 8")).collect()
+    assert {r["ticker"]: (r["n"], r["adf_stat"] is None) for r in rows} == {
+        "FLAT": (40, True), "LONG": (40, False), "SHORT": (8, True)}

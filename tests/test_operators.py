@@ -87,6 +87,27 @@ def test_drift_statistics_against_brute_force(spark):
     assert got["cat"]["test"] == "chi_square" and got["cont"]["test"] == "ks"
 
 
+def test_small_samples_get_the_same_verdicts(spark):
+    """Both forms of the drift tests agree, for each of the five tests."""
+    rnd = random.Random(5)
+    samples = {}
+    for n in (300, 1500):
+        for u in (2, 4, 50):
+            for shift in (0, 0, 1):
+                samples[f"{n}-{u}-{len(samples)}"] = (
+                    [float(rnd.randrange(u)) for _ in range(n)],
+                    [float(max(shift, rnd.randrange(u))) for _ in range(100)])
+    schema = "ticker string, feature string, value double"
+    ref, cur = (spark.createDataFrame([("T", f, v) for f, pair in samples.items() for v in pair[k]],
+                                      schema) for k in (0, 1))
+    rows = dr.drift_statistics(ref, cur).select("feature", "test", "drift").collect()
+    assert {r["test"] for r in rows} == {"ks", "chi_square", "z_test", "wasserstein",
+                                         "jensen_shannon"}
+    assert {r["feature"]: r["drift"] for r in rows} == {
+        f: dr.sample_drifts(*pair) for f, pair in samples.items()}
+    assert dr.sample_drifts([], [1.0]) is None and dr.sample_drifts([1.0], [math.nan]) is None
+
+
 def test_registry_versions_and_archive(spark):
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
     history = spark.createDataFrame(

@@ -17,8 +17,11 @@ the number of distinct values:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidemark.operators.ranking import sorted_parts
 
@@ -31,6 +34,8 @@ CHI2_CRITICAL_5PCT = {1: 3.841459, 2: 5.991465, 3: 7.814728, 4: 9.487729}
 Z_CRITICAL_5PCT = 1.959964
 # Asymptotic 5% coefficient of the two-sample Kolmogorov-Smirnov statistic.
 KS_COEFF_5PCT = 1.358
+# Reference rows up to which significance tests are used instead of distances.
+SMALL_REFERENCE = 1000
 
 
 def value_counts(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
          .withColumn("z_drift", F.abs(z) > Z_CRITICAL_5PCT)
          .withColumn("js", F.sqrt(F.greatest(F.col("_jsd"), F.lit(0.0))))
          .withColumn("js_drift", F.col("js") >= 0.1))
-    small = F.col("n_ref") <= 1000
+    small = F.col("n_ref") <= SMALL_REFERENCE
     u = F.col("n_values")
     test = (F.when(small & (u > 5), "ks").when(small & (u > 2), "chi_square")
             .when(small, "z_test").when(u > 5, "wasserstein").otherwise("jensen_shannon"))
@@ -144,6 +149,42 @@ def drift_statistics(reference: DataFrame, current: DataFrame) -> DataFrame:
     return s.drop("_k_ref", "_r1", "_c1", "_jsd")
 
 
+def sample_drifts(reference, current) -> bool | None:
+    """The verdict of :func:`drift_statistics` for two samples that fit in a
+    row, such as a ticker's buffered ticks and its daily series.  None when
+    either has no values."""
+    reference, current = (x[~np.isnan(x)] for x in (np.asarray(reference, float),
+                                                    np.asarray(current, float)))
+    n, m = len(reference), len(current)
+    if not n or not m:
+        return None
+    values, place = np.unique(np.concatenate([reference, current]), return_inverse=True)
+    u = len(values)
+    r, c = np.bincount(place[:n], minlength=u), np.bincount(place[n:], minlength=u)
+    gaps = np.abs(np.cumsum(r) / n - np.cumsum(c) / m)
+    if n <= SMALL_REFERENCE and u > 5:
+        return bool(gaps.max() > KS_COEFF_5PCT * np.sqrt((n + m) / (n * m)))
+    if n <= SMALL_REFERENCE and u > 2:
+        expected = r[r > 0] * m / n
+        return bool(((c[r > 0] - expected) ** 2 / expected).sum() > CHI2_CRITICAL_5PCT[u - 1])
+    if n <= SMALL_REFERENCE:
+        pool = (r[0] + c[0]) / (n + m)
+        error = np.sqrt(pool * (1 - pool) * (1 / n + 1 / m))
+        return bool(error > 0 and abs(r[0] / n - c[0] / m) > Z_CRITICAL_5PCT * error)
+    if u > 5:
+        distance = (gaps[:-1] * np.diff(values)).sum()
+        return bool(distance / max(reference.std(), 0.001) >= 0.1)
+    shares = r / n, c / m
+    mid = sum(shares) / 2
+    divergence = sum((p[p > 0] * np.log(p[p > 0] / mid[p > 0])).sum() for p in shares) / 2
+    return bool(np.sqrt(max(divergence, 0.0)) >= 0.1)
+
+
+@F.pandas_udf(BooleanType())
+def row_drifts(reference: pd.Series, current: pd.Series) -> pd.Series:
+    return pd.Series([sample_drifts(r, c) for r, c in zip(reference, current)], dtype=object)
+
+
 def drift_share(stats: DataFrame) -> DataFrame:
     """Per ticker: the verdict per column and ``drifted / max(columns, 1)``."""
     return (stats.groupBy("ticker").agg(

@@ -361,8 +361,9 @@ def _adf(max_lag_rule: bool = True):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values("date")["close"].to_numpy(float)
         n = len(y)
-        if n < 20:
-            return pd.DataFrame(columns=cols)
+        untested = pd.DataFrame([[pdf["ticker"].iloc[0], n, None, None, None, None]], columns=cols)
+        if n < 20 or y.min() == y.max():
+            return untested
         maxlag = int(np.ceil(12 * (n / 100.0) ** 0.25)) if max_lag_rule else 1
         dy = np.diff(y)
         best = None
@@ -384,7 +385,7 @@ def _adf(max_lag_rule: bool = True):
                 t_stat = coef[1] / np.sqrt(cov[1, 1])
                 best = (aic, p, t_stat, m)
         if best is None:
-            return pd.DataFrame(columns=cols)
+            return untested
         _, p, t_stat, m = best
         # MacKinnon (2010) 5% critical value, constant, no trend.
         crit = -2.86154 - 2.8903 / m - 4.234 / m ** 2 - 40.040 / m ** 3
@@ -397,7 +398,8 @@ def _adf(max_lag_rule: bool = True):
 def stationarity_test(bars: DataFrame) -> DataFrame:
     """Augmented Dickey-Fuller test of each ticker's closes with a constant
     and the lag order chosen by AIC; stationary when the statistic is below
-    the 5% critical value."""
+    the 5% critical value.  Series of fewer than 20 bars or of one single
+    close cannot be tested; their rows have no statistic."""
     ship_code(bars.sparkSession)
     schema = ("ticker string, n long, lag long, adf_stat double, crit_5pct double, "
               "stationary boolean")

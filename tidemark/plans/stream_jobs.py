@@ -424,46 +424,46 @@ def drift_log(spark: SparkSession, data_dir: str, report_date: str = "2026-01-01
                      table_dir(spark, "drift_reports", table_root))
 
 
-def drift_check_sink(bars: DataFrame, emergency_share: float = 0.3):
-    """On every 100th tick of a ticker, test its buffered closes and their
-    tick-to-tick returns against the ticker's bar baseline."""
+CHECKED = ["close", "price_change_1d"]
+
+
+def baseline_samples(bars: DataFrame) -> DataFrame:
+    """One row per ticker with the values of its daily series to test against."""
     base = ind.finish(ind.price_change(bars, lags=(1,)))
-    ref = dr.long_form(base.select("ticker", "date", "close", "price_change_1d"),
-                       ["close", "price_change_1d"])
+    return base.groupBy("ticker").agg(*[
+        F.collect_list(F.col(c).cast("double")).alias(f"base_{c}") for c in CHECKED])
 
+
+def drift_check_sink(baseline: DataFrame, emergency_share: float = 0.3):
+    """On every 100th tick of a ticker, test its buffered closes and their
+    tick-to-tick returns against the ticker's row of ``baseline``."""
     def sink(batch: DataFrame, batch_id: int, out_dir: str):
-        checks = batch.filter(F.col("drift_block").isNotNull()).select(
-            "ticker", "msg_offset", "ingested_at", "drift_block")
-        rets = F.transform(F.col("drift_block"), lambda c, i: F.when(
-            i == 0, F.lit(0.0)).otherwise(F.coalesce(
-                F.try_divide(c, F.when(F.col("drift_block")[i - 1] != 0,
-                                       F.col("drift_block")[i - 1])) - 1, F.lit(0.0))))
-        rows = checks.select("ticker", "msg_offset", "ingested_at",
-                             F.arrays_zip(F.col("drift_block").alias("close"),
-                                          rets.alias("price_change_1d")).alias("z"))
-        flat = rows.select("ticker", "msg_offset", "ingested_at", F.inline("z"))
-        cur = dr.long_form(flat, ["close", "price_change_1d"],
-                           key=("ticker", "msg_offset", "ingested_at"))
-        # A check is keyed by (ticker, check offset); the baseline is per ticker.
-        cur_k = cur.withColumn("ticker", F.concat_ws("#", "ticker", F.col("msg_offset")))
-        ref_k = ref.join(checks.select("ticker", "msg_offset"), "ticker").withColumn(
-            "ticker", F.concat_ws("#", "ticker", F.col("msg_offset")))
-        s = dr.drift_decision(dr.drift_share(dr.drift_statistics(ref_k, cur_k)),
-                              emergency_share)
-        out = (s.withColumn("check_offset", F.split("ticker", "#").getItem(1).cast("long"))
-               .withColumn("ticker", F.split("ticker", "#").getItem(0))
-               .join(checks.select("ticker", F.col("msg_offset").alias("check_offset"),
-                                   F.col("ingested_at").alias("checked_at")),
-                     ["ticker", "check_offset"]))
-        store.append(out.select("ticker", "check_offset", "checked_at", "n_columns",
-                                "n_drifted", "drift_share", "drift_detected", "emergency"),
-                     f"{out_dir}/drift_checks", batch_id)
+        returns = F.transform("close", lambda c, i: F.when(i == 0, F.lit(0.0)).otherwise(
+            F.coalesce(F.try_divide(c, F.when(F.col("close")[i - 1] != 0, F.col("close")[i - 1]))
+                       - 1, F.lit(0.0))))
+        checks = (batch.filter(F.col("drift_block").isNotNull())
+                  .select("ticker", F.col("msg_offset").alias("check_offset"),
+                          F.col("ingested_at").alias("checked_at"),
+                          F.col("drift_block").alias("close"))
+                  .withColumn("price_change_1d", returns))
+        verdicts = F.array(*[dr.row_drifts(f"base_{c}", c) for c in CHECKED])
+        shares = (checks.join(baseline, "ticker")
+                  .select("ticker", "check_offset", "checked_at", verdicts.alias("verdicts"))
+                  .select("ticker", "check_offset", "checked_at",
+                          F.size(F.array_compact("verdicts")).cast("long").alias("n_columns"),
+                          F.size(F.filter("verdicts", lambda v: v)).cast("long").alias("n_drifted"))
+                  .filter("n_columns > 0")
+                  .withColumn("drift_share", F.col("n_drifted") / F.col("n_columns")))
+        store.append(dr.drift_decision(shares, emergency_share), f"{out_dir}/drift_checks", batch_id)
     return sink
 
 
 def _drift_checks(spark, data_dir):
-    bars = bars_src.read_clean_bars(spark, data_dir)
-    out = _stream(spark, data_dir, "tick_drift", [drift_check_sink(bars)])
+    stored = job_dir(spark, "drift_baseline")
+    samples = baseline_samples(bars_src.read_clean_bars(spark, data_dir))
+    samples.write.mode("overwrite").parquet(stored)
+    baseline = spark.read.schema(samples.schema).parquet(stored)
+    out = _stream(spark, data_dir, "tick_drift", [drift_check_sink(baseline)])
     path = f"{out}/drift_checks"
     if not fs.exists(path, spark):
         return spark.createDataFrame([], "ticker string, check_offset long, checked_at "
