@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import drift as dr
@@ -164,3 +165,15 @@ def test_maintained_tables_last_between_runs(spark, small_dir, tmp_path):
     jobs.run_log(spark, small_dir, table_root=root)
     runs = jobs.run_log(spark, small_dir, table_root=root)
     assert spark.read.parquet(f"{root}/runs").count() == 2 * runs.count()
+
+
+@pytest.mark.parametrize("emergency", [False, True])
+def test_retraining_changes_champions_only_when_promoted(spark, small_dir, tmp_path, emergency):
+    from tidemark.plans import model_jobs
+
+    log = model_jobs.retrain_cycle(spark, small_dir, emergency=emergency, min_rows=10**9,
+                                   table_root=str(tmp_path)).first()
+    assert (log["new_mae"] is not None) == emergency
+    assert log["promoted"] == (emergency and log["new_mae"] < log["old_mae"])
+    changed = {"production_models", "model_registry"} if log["promoted"] else set()
+    assert {p.name for p in tmp_path.iterdir()} == {"retraining_log"} | changed

@@ -312,15 +312,32 @@ def best_overall(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("model", "ticker", "mae"))
 
 
+def store_champions(champs: DataFrame, table_root: str | None) -> DataFrame:
+    """Upsert champions into the production models table."""
+    root = table_dir(champs.sparkSession, "production_models", table_root)
+    current = store.read_latest(champs.sparkSession, root, champs.schema)
+    return store.replace(replace_rows(current, champs, ["ticker"]), root)
+
+
+def register_champions(forecasts: DataFrame, champs: DataFrame, table_root: str | None
+                       ) -> DataFrame:
+    """Add each champion's best run to the registry as the next version."""
+    runs = reg.best_run(forecasts, champs).join(champs.select("ticker", "promoted_at"), "ticker")
+    root = table_dir(champs.sparkSession, "model_registry", table_root)
+    history = store.read_latest(champs.sparkSession, root,
+                                "name string, ticker string, version int, model string, "
+                                "run_id string, promoted_at timestamp, stage string, "
+                                "valid_to timestamp")
+    return store.replace(reg.registry_promote(history, runs), root)
+
+
 def champion_select(spark: SparkSession, data_dir: str,
                     run_time: str = "2026-01-01 00:00:00",
                     table_root: str | None = None) -> DataFrame:
     """Choose champions and upsert them into the production models table."""
     m = met.regression_metrics(_forecasts(spark, data_dir))
     champs = reg.champion_select(m, run_time)
-    root = table_dir(spark, "production_models", table_root)
-    current = store.read_latest(spark, root, champs.schema)
-    return store.replace(replace_rows(current, champs, ["ticker"]), root)
+    return store_champions(champs, table_root)
 
 
 def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,12 +380,7 @@ def registry_promote(spark: SparkSession, data_dir: str,
     """Register each ticker's champion run as a new production version."""
     fc = _forecasts(spark, data_dir)
     champs = reg.champion_select(met.regression_metrics(fc), run_time)
-    runs = reg.best_run(fc, champs).join(champs.select("ticker", "promoted_at"), "ticker")
-    root = table_dir(spark, "model_registry", table_root)
-    history = store.read_latest(spark, root, "name string, ticker string, version int, "
-                                             "model string, run_id string, promoted_at timestamp, "
-                                             "stage string, valid_to timestamp")
-    return store.replace(reg.registry_promote(history, runs), root)
+    return register_champions(fc, champs, table_root)
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from tidemark.operators import models as mdl
 from tidemark.operators import registry as reg
 from tidemark.operators import sentiment as sen
 from tidemark.operators import serving as srv
-from tidemark.operators.merge import replace_rows
-from tidemark.session import ensure_utc, job_dir
+from tidemark.plans.jobs import register_champions, store_champions
+from tidemark.session import ensure_utc, job_dir, table_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
 from tidemark.sources import store
@@ -214,9 +214,11 @@ def model_sweep(spark: SparkSession, data_dir: str,
 
 
 def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-01 00:00:00",
-                  emergency: bool = False, min_rows: int = 30) -> DataFrame:
+                  emergency: bool = False, min_rows: int = 30,
+                  table_root: str | None = None) -> DataFrame:
     """Gate on newly settled predictions; when due, rebuild features, sweep
-    all models, promote per ticker and log the run.  Returns the log row."""
+    all models and log the run.  Only a run that beats the best error so far
+    changes the production table and the registry.  Returns the log row."""
     landed = read_table(spark, data_dir, "model_forecasts")
     table = read_table(spark, data_dir, "prediction_store").dropDuplicates()
     gate = srv.retrain_gate(landed, table, min_rows, emergency)
@@ -226,12 +228,9 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
     old = met.regression_metrics(met.clean_forecasts(landed))
     old_best = old.select(F.min("mae")).scalar()
     if due:
+        feature_store_build(spark, data_dir)
         fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time)[0])
         new = met.regression_metrics(fc)
-        champs = reg.champion_select(new, run_time,
-                                     eligible=["WindowRidge", "AR5", "Additive", "GBTRegressor"])
-        current = store.read_latest(spark, f"{root}/production", champs.schema)
-        store.commit(replace_rows(current, champs, ["ticker"]), f"{root}/production", 1)
     else:
         new = old.limit(0)
     log = (new.agg(F.min("mae").alias("new_mae")).withColumn("old_mae", old_best)
@@ -239,11 +238,17 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
                    F.lit("emergency" if emergency else "schedule").alias("triggered_by"),
                    F.col("old_mae").cast("decimal(12,4)").alias("old_mae"),
                    F.col("new_mae").cast("decimal(12,4)").alias("new_mae"),
-                   (F.col("old_mae").isNull() | (F.col("new_mae") < F.col("old_mae")))
+                   (F.col("new_mae").isNotNull() & (F.col("old_mae").isNull()
+                                                    | (F.col("new_mae") < F.col("old_mae"))))
                    .alias("promoted"),
                    F.to_timestamp(F.lit(run_time)).alias("trained_at")))
-    store.append(log, f"{root}/retraining_log", 0)
-    return spark.read.parquet(f"{root}/retraining_log/batch=0")
+    logged = store.add(log, table_dir(spark, "retraining_log", table_root))
+    if logged.first()["promoted"]:
+        champs = reg.champion_select(new, run_time,
+                                     eligible=["WindowRidge", "AR5", "Additive", "GBTRegressor"])
+        store_champions(champs, table_root)
+        register_champions(fc, champs, table_root)
+    return logged
 
 
 # Building blocks as jobs -----------------------------------------------------
