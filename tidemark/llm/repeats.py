@@ -100,15 +100,19 @@ def anchored_suffixes(docs: DataFrame, length: int) -> DataFrame:
 def refine(suffixes: DataFrame) -> DataFrame:
     """Refine the blocks of all shards by prefix, then by stretch.
 
-    The written table of suffixes is deleted once it has been read.
+    The written table of suffixes is deleted once it has been read.  Prefixes that
+    occur again are a table of their own: Spark splits a frequent key of a join only
+    if no aggregate stands between the join and its shuffles.
 
     Keeps suffixes whose prefix occurs again, with the size of their stretch's
     block.  ``single`` marks those whose strings must be compared one by one: the
     ones alone in their block, and one suffix for each other block beside them.
     """
-    shared = suffixes.groupBy("prefix").count().filter("count > 1").select("prefix")
+    shared = written(suffixes.groupBy("prefix").count().filter("count > 1").select("prefix"),
+                     "shared-prefixes")
     open_blocks = written(suffixes.join(shared, "prefix"), "open-blocks")
     discard(suffixes)
+    discard(shared)
     stretches = open_blocks.groupBy("prefix", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("leader"))
     mixed_blocks = written(stretches.groupBy("prefix").agg(
