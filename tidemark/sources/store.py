@@ -57,11 +57,12 @@ def add(df: DataFrame, root: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{root}/batch={batch}")
 
 
-def append(df: DataFrame, root: str, batch_id: int) -> bool:
+def append(df: DataFrame, root: str, batch_id: int, by: str | None = None) -> bool:
     """Append-only log: each batch lands in its own ``batch=<id>`` folder
-    once; a replayed batch id is skipped."""
+    once, partitioned by the column ``by`` if given; a replayed batch id is
+    skipped."""
     path = f"{root}/batch={batch_id}"
     if fs.exists(f"{path}/_SUCCESS"):
         return False
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=by)
     return True
