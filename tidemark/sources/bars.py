@@ -33,6 +33,13 @@ def bar_rejects(raw: DataFrame) -> DataFrame:
             .withColumn("date", F.to_date("bar_time")))
 
 
+def complete_fetches(raw: DataFrame) -> DataFrame:
+    """Fetched rows without a NULL or NaN price or volume, with their ``date``."""
+    return raw.where(" AND ".join(
+        [f"{c} IS NOT NULL AND NOT isnan({c})" for c in PRICE_COLUMNS]
+        + ["volume IS NOT NULL"])).withColumn("date", F.to_date("bar_time"))
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest complete fetch of each bar.
 
@@ -43,12 +50,9 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     high and low, so the choice is deterministic.
     Zero closes and volumes are kept; the ticker is kept as stored.
     """
-    ok = raw.where(" AND ".join(
-        [f"{c} IS NOT NULL AND NOT isnan({c})" for c in PRICE_COLUMNS]
-        + ["volume IS NOT NULL"]))
     latest = F.max_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume"]]),
                       F.struct("fetched_at", "close", "volume", "open", "high", "low"))
-    return (ok.withColumn("date", F.to_date("bar_time"))
+    return (complete_fetches(raw)
             .groupBy("ticker", "date").agg(latest.alias("b"))
             .select("ticker", "date", *[F.col(f"b.{c}").alias(c)
                                          for c in PRICE_COLUMNS + ["volume"]]))
