@@ -41,8 +41,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that also stand elsewhere."""
-    return recounted(repeats.remove_repeats(docs))
+    """Documents without passages of over 50 words that also stand elsewhere.
+
+    So many words seldom take fewer than 200 bytes.
+    """
+    return recounted(repeats.remove_repeats(docs, length=200, least_words=51))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

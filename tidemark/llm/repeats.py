@@ -199,15 +199,25 @@ def without_spans(text: str, spans: list | None) -> bytes:
     return b"".join([*kept, data[at:]])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """The documents without what repeats.
+def whole_words(data: bytes, start: int, end: int) -> int:
+    """How many words lie wholly inside a range of a text."""
+    cut = sum(len(data[max(at - 1, 0):at].strip() + data[at:at + 1].strip()) == 2 for at in (start, end))
+    return max(0, len(data[start:end].split()) - cut)
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, least_words: int = 0) -> DataFrame:
+    """The documents without what repeats, if it holds ``least_words`` words or more.
 
     A character that is cut in two goes as a whole.  Columns and rows stay, also
     those of texts of which nothing is left; unchanged texts stay as they are.
     """
     def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, s).decode("utf-8", "ignore") for t, s in zip(texts, spans)],
-                         dtype=object)
+        kept = []
+        for text, found in zip(texts, spans):
+            data = text.encode() if found is not None else b""
+            long = [s for s in found if whole_words(data, s["start"], s["end"]) >= least_words] if data else []
+            kept.append(without_spans(text, long).decode("utf-8", "ignore"))
+        return pd.Series(kept, dtype=object)
 
     spans = "spans to remove"
     kept = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
