@@ -84,3 +84,15 @@ def test_near_search_finds_most_neighbours(spark, points):
     assert np.mean([len({*found[q]} & {*exact[q]}) / 5 for q in exact]) >= 0.9
     assert near_search.search(table.limit(0), table.limit(0)).collect() == []
     assert len(near_search.search(table.limit(3), table.limit(3)).collect()) == 6
+
+
+def test_near_search_reads_more_of_many_lists(spark):
+    """Vectors without clusters, whose neighbours lie on many lists."""
+    points = np.random.default_rng(5).normal(size=(6000, 48))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, vector array<double>")
+    found = results(near_search.search(table, table.filter("vec_id % 60 = 0"), 10, list_rows=10, lists_read=6))
+    hits = 0
+    for q in range(0, 6000, 60):
+        away = ((points - points[q]) ** 2).sum(1)
+        hits += len({*np.argsort(away)[1:11].tolist()} & {*found[q]})
+    assert hits / 1000 >= 0.9

@@ -4,8 +4,9 @@ Centroids fitted on a bounded sample define the lists.  Every vector is put on
 the list of its nearest centroid, and vectors near a border on the lists of
 further centroids too, so that a query finds them from either side.  A query
 walks a neighbour graph over the centroids, held in memory, and reads the lists
-whose centroids are not much farther away than the nearest.  Long lists are
-split into parts of even size that are searched apart.
+whose centroids are not much farther away than the nearest.  How many that takes
+depends on the table, so it is measured on a few queries whose true neighbours a
+scan finds.  Long lists are split into parts of even size that are searched apart.
 """
 
 from __future__ import annotations
@@ -78,17 +79,57 @@ class CentroidGraph:
         return sorted((-d, k) for d, k in kept)
 
 
+def true_neighbours(vectors: DataFrame, probes: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest vectors of a few queries, by a scan of all vectors."""
+    asked, points = probes["vec_id"].to_numpy(), matrix(probes["vector"])
+
+    def scan(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, found = batch["vec_id"].to_numpy(), []
+            for query, away in zip(asked, np.sqrt(squared_distances(points, matrix(batch["vector"])))):
+                others = np.flatnonzero(ids != query)
+                top = others[leading(away[others], ids[others], k)]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": away[top]}))
+            yield pd.concat(found)
+
+    found = vectors.select("vec_id", "vector").mapInPandas(scan, FOUND)
+    return best(found, k, F.col("score")).toPandas()
+
+
+def reading_needed(vectors: DataFrame, queries: DataFrame, lists: DataFrame, centroids: np.ndarray,
+                   k: int, recall: float, probes: int = 64) -> tuple[int, float]:
+    """How many lists, and up to how many times the distance of the nearest one,
+    a query must read to find the share ``recall`` of its true neighbours."""
+    tried = (queries.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id")
+             .limit(probes).toPandas())
+    if not len(tried):
+        return 1, 1.0
+    true = true_neighbours(vectors, tried, k)
+    held = (lists.filter(F.col("vec_id").isin(true["vec_id"].unique().tolist()))
+            .select("vec_id", "list").toPandas().groupby("vec_id")["list"].agg(list))
+    away = dict(zip(tried["vec_id"], np.sqrt(squared_distances(matrix(tried["vector"]), centroids))))
+    nearest = [(away[q], away[q][held[v]].min()) for q, v in zip(true["query_id"], true["vec_id"])]
+    if not nearest:
+        return 1, 1.0
+    count = [(distances <= d).sum() for distances, d in nearest]
+    ratio = [d / max(distances.min(), 1e-12) for distances, d in nearest]
+    return tuple(float(np.quantile(x, recall, method="higher")) for x in (count, ratio))
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, list_rows: int = 512,
            most_lists: int = 4096, sample: int = 50_000, copies: int = 4, border: float = 1.15,
-           lists_read: int = 48, reach: float = 1.6) -> DataFrame:
+           lists_read: int = 48, reach: float = 1.6, recall: float = 0.97) -> DataFrame:
     """About the k nearest vectors of each query by Euclidean distance.
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``vector``.  There is a list
     for every ``list_rows`` vectors, at most ``most_lists``, fitted on at most
     ``sample`` rows; every vector is on one to ``copies`` lists, on further ones
     if their centroids are within ``border`` times the nearest distance.  A query
-    reads at most ``lists_read`` lists within ``reach`` times the distance of the
-    nearest, and more if those hold too few vectors.  Distances are exact, equal
+    reads ``lists_read`` lists within ``reach`` times the distance of the nearest.
+    Both are raised to what a few queries need to find the share ``recall`` of their
+    true neighbours, and a query reads more if its lists hold too few vectors.  Distances are exact, equal
     ones go to the smaller id, rows with the query's own id are left out.
     """
     spark = vectors.sparkSession
@@ -119,6 +160,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, list_rows: int =
         sizes[row["list"]], own[row["list"]] = row["n"], row["own"]
     parts = np.maximum(1, np.ceil(sizes / (4 * list_rows))).astype(int)
     graph = CentroidGraph(centroids)
+    count, ratio = reading_needed(vectors, queries, lists, centroids, k, recall)
+    lists_read, reach = max(lists_read, int(count)), max(reach, ratio)
 
     def choose(query: np.ndarray) -> list[int]:
         wanted = lists_read
