@@ -86,6 +86,26 @@ def test_near_copies_equal_all_pairs(spark, rows):
     assert near_copies.find_near_copies(frame(spark, [])).collect() == []
 
 
+def test_near_copies_of_one_original_are_one_class(spark):
+    """Made-up texts: each copy is near the original, but hardly any near another copy."""
+    draw = random.Random(7)
+    original = [f"w{k}" for k in range(204)]
+    texts = [original]
+    for copy in range(300):
+        changed = {65 * k + draw.randrange(5, 60): f"c{copy}x{k}" for k in range(3)}
+        texts.append([changed.get(k, w) for k, w in enumerate(original)])
+    docs = frame(spark, [(k, " ".join(t), None) for k, t in enumerate(texts)])
+    assert {r["class_id"] for r in near_copies.find_near_copies(docs).collect()} == {0}
+
+
+def test_crowded_bands_are_compared_in_blocks(spark):
+    sketches = spark.createDataFrame([(k, bytes([k // 2] * 96)) for k in range(40)], "node long, sketch binary")
+    shared = sketches.select(F.lit(1).alias("band"), "node", F.lit(40).alias("members"))
+    members = near_copies.open_members(shared, spark.createDataFrame([(0, 0), (1, 0)], "node long, class long"))
+    found = near_copies.open_pairs(members, sketches, 0.8, block=7).collect()
+    assert sorted(map(tuple, found)) == [(k, k + 1) for k in range(2, 40, 2)]
+
+
 def test_packing_keeps_every_token_once(spark, rows, tokenizers):
     import numpy as np
     from tokenizers import Tokenizer

@@ -4,9 +4,10 @@ Documents count as near-copies if they share 80% of their distinct five-word
 shingles.  Equal texts are taken together first.  A weighted min-hash sketch of
 each different text is cut into bands, and texts that agree in a band, or in two
 neighbouring bands, become candidates.  A crowded band does not make all pairs:
-each text is compared with the band's leader, which differs from band to band.
-Candidates are verified on their whole shingle sets, and verified links are
-joined into classes.
+each text is first compared with the band's most central text.  Candidates are
+verified on their whole shingle sets, and verified links are joined into classes.
+Members of a band that are in different classes then are compared with each other,
+by sketch first, so that no copy is lost because its band's leader is another one.
 """
 
 from __future__ import annotations
@@ -53,27 +54,99 @@ def similarity(left: list[str], right: list[str], width: int) -> list[float]:
     return out
 
 
-def candidates(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """Distinct pairs of a text and the leader of a band that both are in."""
+def shared_bands(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """The members of every band that several texts are in, with their number."""
     def keys(column: pd.Series) -> pd.Series:
         return pd.Series(band_keys(column.tolist(), width, bands, rows), dtype=object)
 
     banded = written(texts.select("node", F.pandas_udf(keys, ArrayType(LongType()))("text").alias("keys")),
                      "bands").select("node", F.explode("keys").alias("band"))
-    leaders = (banded.groupBy("band").agg(
-        F.min_by("node", F.xxhash64("node", "band")).alias("leader"), F.count("*").alias("members"))
-        .filter("members > 1").drop("members"))
-    return (banded.join(leaders, "band").filter("node != leader")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    return banded.join(sizes, "band")
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs of a text and the leader of a band that both are in.
+
+    The leader is the most central member, the one whose bands hold the most
+    texts: an original agrees with its copies more often than they do with each
+    other.
+    """
+    central = shared.groupBy("node").agg(F.sum("members").alias("central"))
+    leaders = shared.join(central, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("central", "node")).alias("leader"))
+    return (shared.join(leaders, "band").filter("node != leader")
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
             .distinct())
 
 
+def sketched(texts: DataFrame, width: int, registers: int = 384) -> DataFrame:
+    """A sketch of each text's distinct shingles, one byte a register."""
+    def sketch(column: pd.Series) -> pd.Series:
+        found: list[bytes] = []
+        for start, end in portions(column.tolist()):
+            owner, items, weights = weighted_shingles(column.tolist()[start:end], width)
+            table = prob_min_hash(owner, items, np.ones_like(weights), end - start, registers)
+            found += [row.tobytes() for row in table.astype(np.uint8)]
+        return pd.Series(found, dtype=object)
+
+    return texts.select("node", F.pandas_udf(sketch, "binary")("text").alias("sketch"))
+
+
+def alike(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of nodes of different classes whose sketches allow a similarity of
+    ``least``: registers may agree four standard deviations less often."""
+    registers = sketches.shape[1]
+    needed = registers * least - 4 * np.sqrt(registers * least * (1 - least))
+    step = max(1, (1 << 20) // sketches.size)
+    columns = np.ascontiguousarray(sketches.T)
+    found = []
+    for k in range(0, len(nodes), step):
+        equal = (columns[:, k:k + step, None] == columns[:, None]).view(np.uint8)
+        agreed = sum(equal[r:r + 255].sum(0, dtype=np.uint8).astype(int) for r in range(0, registers, 255))
+        left, right = np.nonzero((agreed >= needed) & (classes[k:k + step, None] < classes))
+        found.append(np.stack([nodes[k + left], nodes[right]], 1))
+    return np.sort(np.concatenate(found), axis=1)
+
+
+def open_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of bands that hold several classes, with their class."""
+    named = shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    still_open = (named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                  .filter("low < high").select("band"))
+    return named.join(still_open, "band")
+
+
+def open_pairs(members: DataFrame, sketches: DataFrame, least: float, block: int = 256) -> DataFrame:
+    """Distinct pairs that share a band but no class yet, if their sketches are alike.
+
+    Members of a band are compared by sketch, in blocks of about ``2 * block`` texts,
+    so that a crowded band is spread over tasks and makes no row for each pair.
+    """
+    parts = F.ceil(F.col("members") / block).cast("int")
+    part, other = F.col("part"), F.col("other")
+    blocks = (members.join(sketches, "node").withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .groupBy("band", F.least(part, other).alias("part"), F.greatest(part, other).alias("other"))
+              .agg(*[F.collect_list(c).alias(c) for c in ("node", "class", "sketch")]))
+
+    def compare(batches):
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.int64)]
+            for nodes, names, rows in zip(batch["node"], batch["class"], batch["sketch"]):
+                table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+                pairs.append(alike(np.asarray(nodes), np.asarray(names), table, least))
+            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+
+    return blocks.select("node", "class", "sketch").mapInPandas(compare, "a long, b long").distinct()
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     def check(batches):
         for batch in batches:
-            alike = similarity(batch["left"].tolist(), batch["right"].tolist(), width)
-            yield batch.loc[np.array(alike) >= least, ["a", "b"]]
+            shares = similarity(batch["left"].tolist(), batch["right"].tolist(), width)
+            yield batch.loc[np.array(shares) >= least, ["a", "b"]]
 
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
@@ -97,8 +170,14 @@ def find_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8, bands:
         F.min("doc_id").alias("node"), F.count("*").alias("rows")), "equal-texts")
     texts = keyed.join(copies.select("node"), keyed["doc_id"] == F.col("node"), "left_semi").select(
         F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
-    pairs = written(candidates(texts, width, bands, rows), "candidates")
-    classes = connected(written(verified(pairs, texts, width, least), "near-copies"))
+    shared = written(shared_bands(texts, width, bands, rows), "shared-bands")
+    pairs = written(leader_pairs(shared), "leader-pairs")
+    links = written(verified(pairs, texts, width, least), "leader-links")
+    members = written(open_members(shared, connected(links)), "open-members")
+    sketches = written(sketched(texts.join(members.select("node").distinct(), "node", "left_semi"), width),
+                       "sketches")
+    missed = written(open_pairs(members, sketches, least).subtract(pairs), "open-pairs")
+    classes = connected(links.union(written(verified(missed, texts, width, least), "open-links")))
     named = (copies.join(classes, "node", "left")
              .select("digest", "rows", F.coalesce("class", "node").alias("class_id")))
     members = named.groupBy("class_id").agg(F.sum("rows").alias("members"))
