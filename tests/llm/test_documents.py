@@ -91,19 +91,40 @@ def test_near_copies_of_one_original_are_one_class(spark):
     draw = random.Random(7)
     original = [f"w{k}" for k in range(204)]
     texts = [original]
-    for copy in range(300):
+    for copy in range(1500):
         changed = {65 * k + draw.randrange(5, 60): f"c{copy}x{k}" for k in range(3)}
         texts.append([changed.get(k, w) for k, w in enumerate(original)])
     docs = frame(spark, [(k, " ".join(t), None) for k, t in enumerate(texts)])
     assert {r["class_id"] for r in near_copies.find_near_copies(docs).collect()} == {0}
 
 
+def test_near_copies_with_a_repeated_line_and_odd_ids(spark):
+    """Made-up texts: a line repeated a hundred times does not hide a copy, and
+    rows without an id or with the same one are documents of their own."""
+    prose = " ".join(f"w{k}" for k in range(150))
+    line = " ".join(f"l{k}" for k in range(14))
+    rows = [(1, prose), (2, " ".join([prose] + [line] * 100)), (None, "alone"), (None, f"{prose} end"),
+            (7, "one text"), (7, "another text"), (None, None)]
+    docs = frame(spark, [(*r, None) for r in rows])
+    found = near_copies.find_near_copies(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["class_id"] or 0, r["members"]) for r in found) == [
+        (0, 0, 1), (0, 0, 1), (0, 1, 3), (1, 1, 3), (2, 1, 3), (7, 7, 1), (7, 7, 1)]
+    kept = near_copies.without_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [
+        (0, ""), (0, "alone"), (1, prose), (7, "another text"), (7, "one text")]
+
+
 def test_crowded_bands_are_compared_in_blocks(spark):
-    sketches = spark.createDataFrame([(k, bytes([k // 2] * 96)) for k in range(40)], "node long, sketch binary")
-    shared = sketches.select(F.lit(1).alias("band"), "node", F.lit(40).alias("members"))
+    """Made-up sketches: only texts next to each other are alike, and two are linked already."""
+    sketches = spark.createDataFrame([(k, bytes([k // 3] * 96)) for k in range(60)], "node long, sketch binary")
+    shared = sketches.select(F.lit(1).alias("band"), "node", F.lit(60).alias("members"))
     members = near_copies.open_members(shared, spark.createDataFrame([(0, 0), (1, 0)], "node long, class long"))
-    found = near_copies.open_pairs(members, sketches, 0.8, block=7).collect()
-    assert sorted(map(tuple, found)) == [(k, k + 1) for k in range(2, 40, 2)]
+    alike = {(a, b) for a in range(60) for b in range(a + 1, 60) if a // 3 == b // 3} - {(0, 1)}
+    found = near_copies.closest(members, sketches, 0.8, most=2, block=7).collect()
+    assert {(r["a"], r["b"]) for r in found} == alike and not any(r["more"] for r in found)
+    first = near_copies.closest(members, sketches, 0.8, most=1, block=100).collect()
+    assert {(r["a"], r["b"]) for r in first} < alike and any(r["more"] for r in first)
 
 
 def test_packing_keeps_every_token_once(spark, rows, tokenizers):

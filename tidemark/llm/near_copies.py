@@ -6,8 +6,9 @@ each different text is cut into bands, and texts that agree in a band, or in two
 neighbouring bands, become candidates.  A crowded band does not make all pairs:
 each text is first compared with the band's most central text.  Candidates are
 verified on their whole shingle sets, and verified links are joined into classes.
-Members of a band that are in different classes then are compared with each other,
-by sketch first, so that no copy is lost because its band's leader is another one.
+Members of a band that stay outside its largest class then look for the texts of
+other classes closest to them, first one, then ever more, until none is left that
+could be a near-copy.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def band_keys(texts: list[str], width: int, bands: int, rows: int) -> list[np.nd
     found: list[np.ndarray] = []
     for start, end in portions(texts):
         owner, items, weights = weighted_shingles(texts[start:end], width)
-        sketch = prob_min_hash(owner, items, weights, end - start, bands * rows)
+        # A line repeated a hundred times must not outweigh the rest of a text.
+        sketch = prob_min_hash(owner, items, 1 + np.log(weights), end - start, bands * rows)
         keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (end - start, bands))
         for k in range(rows):
             keys = mixed(keys + sketch[:, k::rows])
@@ -93,52 +95,77 @@ def sketched(texts: DataFrame, width: int, registers: int = 384) -> DataFrame:
     return texts.select("node", F.pandas_udf(sketch, "binary")("text").alias("sketch"))
 
 
-def alike(nodes: np.ndarray, classes: np.ndarray, sketches: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of nodes of different classes whose sketches allow a similarity of
-    ``least``: registers may agree four standard deviations less often."""
-    registers = sketches.shape[1]
+def partners(left: dict, right: dict, least: float, most: int) -> pd.DataFrame:
+    """For each text of ``left`` the ``most`` closest ones of ``right`` that are in
+    another class, if their sketches allow a similarity of ``least``.
+
+    Registers may agree four standard deviations less often.  ``more`` marks
+    texts that have further ones.
+    """
+    registers = left["sketch"].shape[1]
     needed = registers * least - 4 * np.sqrt(registers * least * (1 - least))
-    step = max(1, (1 << 20) // sketches.size)
-    columns = np.ascontiguousarray(sketches.T)
+    columns = np.ascontiguousarray(right["sketch"].T)
     found = []
-    for k in range(0, len(nodes), step):
-        equal = (columns[:, k:k + step, None] == columns[:, None]).view(np.uint8)
-        agreed = sum(equal[r:r + 255].sum(0, dtype=np.uint8).astype(int) for r in range(0, registers, 255))
-        left, right = np.nonzero((agreed >= needed) & (classes[k:k + step, None] < classes))
-        found.append(np.stack([nodes[k + left], nodes[right]], 1))
-    return np.sort(np.concatenate(found), axis=1)
+    for k in range(0, len(left["node"]), 64):
+        rows = np.ascontiguousarray(left["sketch"][k:k + 64].T)
+        agreed = np.zeros((rows.shape[1], columns.shape[1]), np.int16)
+        for mine, theirs in zip(rows, columns):
+            agreed += mine[:, None] == theirs
+        agreed[(agreed < needed) | (left["class"][k:k + 64, None] == right["class"])] = -1
+        count = (agreed >= 0).sum(1)
+        for row in np.flatnonzero(count):
+            best = np.argsort(-agreed[row], kind="stable")[:min(most, count[row])]
+            found.append(pd.DataFrame({"a": left["node"][k + row], "b": right["node"][best],
+                                       "more": bool(count[row] > most)}))
+    out = pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["a", "b", "more"])
+    return out.assign(a=out[["a", "b"]].min(axis=1), b=out[["a", "b"]].max(axis=1))
 
 
 def open_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of bands that hold several classes, with their class."""
+    """The members of bands that hold several classes, with their class, whether
+    they are outside the band's largest one, and how many such members it has."""
     named = shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    still_open = (named.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                  .filter("low < high").select("band"))
-    return named.join(still_open, "band")
+    sizes = named.groupBy("band", "class").agg(F.count("*").alias("size"))
+    largest = F.max(F.struct("size", "class"))
+    several = sizes.groupBy("band").agg(largest.alias("largest"), F.sum("size").alias("all"),
+                                        F.count("*").alias("classes")).filter("classes > 1")
+    return named.join(several, "band").select(
+        "band", "node", "class", "members", (F.col("class") != F.col("largest.class")).alias("outside"),
+        (F.col("all") - F.col("largest.size")).alias("outsiders"))
 
 
-def open_pairs(members: DataFrame, sketches: DataFrame, least: float, block: int = 256) -> DataFrame:
-    """Distinct pairs that share a band but no class yet, if their sketches are alike.
+def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
+            block: int = 1024) -> DataFrame:
+    """Pairs of a member outside its band's largest class and its closest partners.
 
-    Members of a band are compared by sketch, in blocks of about ``2 * block`` texts,
-    so that a crowded band is spread over tasks and makes no row for each pair.
+    A band is cut into blocks of about ``block`` members.  Outsiders visit every
+    block, a group of ``block`` at a time, so no task holds a whole crowded band.
     """
-    parts = F.ceil(F.col("members") / block).cast("int")
-    part, other = F.col("part"), F.col("other")
-    blocks = (members.join(sketches, "node").withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .groupBy("band", F.least(part, other).alias("part"), F.greatest(part, other).alias("other"))
-              .agg(*[F.collect_list(c).alias(c) for c in ("node", "class", "sketch")]))
+    number = lambda count: F.ceil(F.col(count) / block).cast("int")
+    deal = lambda count: F.pmod(F.xxhash64("node"), number(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), number(count) - 1))
+    known = members.join(sketches, "node")
+    home = known.withColumn("part", deal("members")).withColumn("turn", every("outsiders"))
+    away = known.filter("outside").withColumn("part", every("members")).withColumn("turn", deal("outsiders"))
+    row = F.struct("node", "class", "sketch")
+    met = (home.withColumn("visits", F.lit(False)).unionByName(away.withColumn("visits", F.lit(True)))
+           .groupBy("band", "part", "turn").agg(
+               *[F.collect_list(F.when(F.col("visits") == away, row)).alias(name)
+                 for name, away in (("visitors", True), ("residents", False))])
+           .filter(F.size("visitors") * F.size("residents") > 0)
+           .select(*[F.col(f"{side}.{field}").alias(f"{side}_{field}") for side in ("visitors", "residents")
+                     for field in ("node", "class", "sketch")]))
 
     def compare(batches):
         for batch in batches:
-            pairs = [np.zeros((0, 2), np.int64)]
-            for nodes, names, rows in zip(batch["node"], batch["class"], batch["sketch"]):
-                table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
-                pairs.append(alike(np.asarray(nodes), np.asarray(names), table, least))
-            yield pd.DataFrame(np.unique(np.concatenate(pairs), axis=0), columns=["a", "b"])
+            for block in batch.to_dict("records"):
+                left, right = [
+                    {"node": np.asarray(block[f"{side}_node"]), "class": np.asarray(block[f"{side}_class"]),
+                     "sketch": np.frombuffer(b"".join(block[f"{side}_sketch"]), np.uint8)
+                     .reshape(len(block[f"{side}_node"]), -1)} for side in ("visitors", "residents")]
+                yield partners(left, right, least, most)
 
-    return blocks.select("node", "class", "sketch").mapInPandas(compare, "a long, b long").distinct()
+    return met.mapInPandas(compare, "a long, b long, more boolean")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
@@ -153,6 +180,49 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> Da
     return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a long, b long")
 
 
+# Stands for a missing id; no class is named by it.
+NO_ID = (1 << 63) - 1
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a digest of their text in lower case and an id that is never null."""
+    return docs.withColumns({"text digest": F.md5(F.lower(F.coalesce("text", F.lit("")))),
+                             "known id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))})
+
+
+def linked(shared: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
+    """Classes of the texts that are a near-copy of another, by verified links."""
+    tested = written(leader_pairs(shared), "leader-pairs")
+    links = written(verified(tested, texts, width, least), "leader-links")
+    classes, sketches, most = connected(links), None, 1
+    while True:
+        members = written(open_members(shared, classes), "open-members")
+        if sketches is None:
+            sketches = written(sketched(texts.join(members.select("node").distinct(), "node", "left_semi"),
+                                        width), "sketches")
+        found = written(closest(members, sketches, least, most), "closest")
+        pairs = written(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "open-pairs")
+        more = written(verified(pairs, texts, width, least), "open-links")
+        if more.isEmpty() and found.filter("more").isEmpty():
+            return classes
+        tested, links = tested.unionByName(pairs), links.unionByName(more)
+        classes, most = connected(links), 8 * most
+
+
+def text_classes(docs: DataFrame, width: int, least: float, bands: int, rows: int) -> DataFrame:
+    """One row per different text: its digest, its smallest id, how many documents
+    have it, and a number for its class that is the number of one of its texts."""
+    copies = written(docs.groupBy("text digest").agg(F.min("known id").alias("known id"),
+                                                     F.count("*").alias("rows"))
+                     .withColumn("node", F.monotonically_increasing_id()), "equal-texts")
+    keys = ["text digest", "known id"]
+    texts = (docs.join(copies, keys).dropDuplicates(keys)
+             .select("node", F.coalesce("text", F.lit("")).alias("text")))
+    shared = written(shared_bands(texts, width, bands, rows), "shared-bands")
+    classes = linked(shared, texts, width, least)
+    return copies.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+
+
 def find_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8, bands: int = 24,
                      rows: int = 4) -> DataFrame:
     """The class of every document, named by the smallest id in it.
@@ -161,29 +231,31 @@ def find_near_copies(docs: DataFrame, width: int = 5, least: float = 0.8, bands:
     ignored.  Words are compared in lower case.  Returns ``doc_id``, ``class_id``
     and ``members``, one row per row of ``docs``.  Texts shorter than a shingle
     are one shingle; null texts count as empty, and equal texts, empty ones
-    included, are copies of each other.
+    included, are copies of each other.  Different texts under one id are
+    documents of their own.  A class of documents without an id has no name.
     """
     prepare(docs.sparkSession)
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digest = F.md5(F.lower("text"))
-    copies = written(keyed.groupBy(digest.alias("digest")).agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("rows")), "equal-texts")
-    texts = keyed.join(copies.select("node"), keyed["doc_id"] == F.col("node"), "left_semi").select(
-        F.col("doc_id").alias("node"), "text").dropDuplicates(["node"])
-    shared = written(shared_bands(texts, width, bands, rows), "shared-bands")
-    pairs = written(leader_pairs(shared), "leader-pairs")
-    links = written(verified(pairs, texts, width, least), "leader-links")
-    members = written(open_members(shared, connected(links)), "open-members")
-    sketches = written(sketched(texts.join(members.select("node").distinct(), "node", "left_semi"), width),
-                       "sketches")
-    missed = written(open_pairs(members, sketches, least).subtract(pairs), "open-pairs")
-    classes = connected(links.union(written(verified(missed, texts, width, least), "open-links")))
-    named = (copies.join(classes, "node", "left")
-             .select("digest", "rows", F.coalesce("class", "node").alias("class_id")))
-    members = named.groupBy("class_id").agg(F.sum("rows").alias("members"))
-    named = named.drop("rows").join(members, "class_id")
-    return (keyed.select("doc_id", digest.alias("digest")).join(named, "digest")
-            .select("doc_id", "class_id", "members"))
+    keyed = with_keys(docs.select("doc_id", "text"))
+    texts = written(text_classes(keyed, width, least, bands, rows), "text-classes")
+    sizes = texts.groupBy("class").agg(F.sum("rows").alias("members"), F.min("known id").alias("first"))
+    named = texts.select("text digest", "class").join(sizes, "class").select(
+        "text digest", F.when(F.col("first") < NO_ID, F.col("first")).alias("class_id"), "members")
+    return keyed.select("doc_id", "text digest").join(named, "text digest").select(
+        "doc_id", "class_id", "members")
+
+
+def without_copies(docs: DataFrame, width: int = 5, least: float = 0.8, bands: int = 24,
+                   rows: int = 4) -> DataFrame:
+    """One document of each class, with all its columns: that with the smallest id.
+
+    Documents without an id stay if no other document of their class has one.
+    """
+    prepare(docs.sparkSession)
+    keyed = with_keys(docs)
+    texts = written(text_classes(keyed, width, least, bands, rows), "text-classes")
+    first = texts.groupBy("class").agg(F.min(F.struct("known id", "text digest")).alias("kept")).select("kept.*")
+    keys = ["text digest", "known id"]
+    return keyed.join(first, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
