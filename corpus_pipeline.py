@@ -55,11 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of training sequences with their token ids.
 
-    Workers serve the other stages too, so they remember fewer words than a job
-    that only packs.
+    Workers serve the other stages too, so they remember fewer words than in a job
+    that only packs, and only for the length of a task.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, tokenizer, with_ids=True, remembered_words=200_000)
+    return packing.pack(docs, tokenizer, with_ids=True, remembered_words=200_000, forget=True)
 
 
 STAGES = [

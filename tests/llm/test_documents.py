@@ -146,6 +146,20 @@ def test_packing_keeps_every_token_once(spark, rows, tokenizers):
     assert packing.pack(frame(spark, []), path).collect() == []
 
 
+def test_token_ids_of_letters_that_split(tokenizers):
+    """Made-up words, in any order, whose last letter loses a mark under normalisation."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    whole, encoder, draw = Tokenizer.from_file(path), packing.WordEncoder(path, 1000), random.Random(5)
+    for _ in range(300):
+        words = ["".join(draw.choices("ab\u095c\ufb2aéİ\u0301ßक", k=draw.randint(1, 4))) + draw.choice(["", ".", ",", ".,"])
+                 for _ in range(12)]
+        text = " ".join(words)
+        ids = encoder.encode([text])[0].tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, rows):
     docs = frame(spark, rows)
     plan = mixture.plan(docs, mixture.word_count(F.col("text")), block=8, shard_words=1000)

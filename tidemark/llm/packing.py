@@ -37,6 +37,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
+        self.letters: dict[str, bool] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
@@ -69,9 +70,21 @@ class WordEncoder:
         marks = {m: self.single(m) for m in (".", ",")}
         for word, stem in stems.items():
             if word not in known:
-                joined = stem is not word and stem.isalpha() and stem in known
+                joined = (stem is not word and stem.isalpha() and stem in known
+                          and self.stands_alone(stem[-1]))
                 known[word] = known[stem] + marks[word[-1]] if joined else self.single(word)
 
+    def stands_alone(self, letter: str) -> bool:
+        """Whether a full stop behind a letter is a unit of its own.
+
+        It isn't if normalisation takes a mark off the letter, which then joins
+        the full stop.
+        """
+        if letter not in self.letters:
+            text = self.tokenizer.normalizer.normalize_str(letter + ".")
+            self.letters[letter] = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[-1][0] == "."
+        return self.letters[letter]
+
     def single(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -130,7 +143,7 @@ def assign(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[in
 def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
          capacity: int = 4096, end_id: int = 2, quadratic: float = 1 / 4096,
          group_tokens: int = 1 << 23, with_ids: bool = False,
-         remembered_words: int = 1_500_000) -> DataFrame:
+         remembered_words: int = 1_500_000, forget: bool = False) -> DataFrame:
     """Cut and place all documents into sequences of at most ``capacity`` tokens.
 
     A document is its token ids followed by ``end_id``; a null text is only that
@@ -141,7 +154,8 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
     length and checksum, the tokens of the document, its sequence and place
     there, and the estimated cost of the sequence.  ``with_ids`` adds the token
     ids as little-endian 32-bit numbers.  Each Python worker keeps the ids of up to
-    about ``remembered_words`` words, some 250 bytes each, for as long as it lives.
+    about ``remembered_words`` words, some 250 bytes each, for as long as it lives;
+    with ``forget``, only until its task ends.
     """
     prepare(docs.sparkSession)
 
@@ -180,6 +194,8 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
                     keys, tokens, held = [], [], 0
         if keys:
             yield place(keys, tokens, sequence)
+        if forget:
+            encoder.words.clear()
 
     key_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"key {key_type}, {PIECES}" + (", ids binary" if with_ids else "")
