@@ -117,14 +117,18 @@ def test_near_copies_with_a_repeated_line_and_odd_ids(spark):
 
 def test_crowded_bands_are_compared_in_blocks(spark):
     """Made-up sketches: only texts next to each other are alike, and two are linked already."""
-    sketches = spark.createDataFrame([(k, bytes([k // 3] * 96)) for k in range(60)], "node long, sketch binary")
-    shared = sketches.select(F.lit(1).alias("band"), "node", F.lit(60).alias("members"))
+    sketches = spark.createDataFrame([(k, bytes([k // 3] * 96), [5, 1, 2]) for k in range(60)],
+                                     "node long, sketch binary, keys array<long>")
+    shared = sketches.select(F.lit(5).alias("band"), "node", F.lit(60).alias("members"))
     members = near_copies.open_members(shared, spark.createDataFrame([(0, 0), (1, 0)], "node long, class long"))
     alike = {(a, b) for a in range(60) for b in range(a + 1, 60) if a // 3 == b // 3} - {(0, 1)}
     found = near_copies.closest(members, sketches, 0.8, most=2, block=7).collect()
-    assert {(r["a"], r["b"]) for r in found} == alike and not any(r["more"] for r in found)
+    pairs = lambda rows: {tuple(sorted((r["node"], r["partner"]))) for r in rows}
+    assert pairs(found) == alike and not any(r["more"] for r in found)
     first = near_copies.closest(members, sketches, 0.8, most=1, block=100).collect()
-    assert {(r["a"], r["b"]) for r in first} < alike and any(r["more"] for r in first)
+    assert pairs(first) < alike and any(r["more"] for r in first)
+    again = members.withColumn("band", F.lit(1))
+    assert near_copies.closest(again, sketches, 0.8, most=2).isEmpty(), "pairs meet only in the first band they share"
 
 
 def test_packing_keeps_every_token_once(spark, rows, tokenizers):

@@ -35,7 +35,7 @@ def discard(table: DataFrame) -> None:
     remove_folder(table.written_to, table.sparkSession)
 
 
-def prepare(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
+def prepare(spark: SparkSession, batch_bytes: int = 2 << 20) -> None:
     """Make the Python functions of this package importable on executors, and bound
     the batches that Spark sends to them by size: ten thousand texts can be long."""
     ship_code(spark)

@@ -56,13 +56,17 @@ def similarity(left: list[str], right: list[str], width: int) -> list[float]:
     return out
 
 
-def shared_bands(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """The members of every band that several texts are in, with their number."""
+def banded(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
+    """The keys of the bands that each text is in."""
     def keys(column: pd.Series) -> pd.Series:
         return pd.Series(band_keys(column.tolist(), width, bands, rows), dtype=object)
 
-    banded = written(texts.select("node", F.pandas_udf(keys, ArrayType(LongType()))("text").alias("keys")),
-                     "bands").select("node", F.explode("keys").alias("band"))
+    return texts.select("node", F.pandas_udf(keys, ArrayType(LongType()))("text").alias("keys"))
+
+
+def shared_bands(keys: DataFrame) -> DataFrame:
+    """The members of every band that several texts are in, with their number."""
+    banded = keys.select("node", F.explode("keys").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     return banded.join(sizes, "band")
 
@@ -95,48 +99,50 @@ def sketched(texts: DataFrame, width: int, registers: int = 384) -> DataFrame:
     return texts.select("node", F.pandas_udf(sketch, "binary")("text").alias("sketch"))
 
 
-def partners(left: dict, right: dict, least: float, most: int) -> pd.DataFrame:
+def partners(band: int, left: dict, right: dict, least: float, most: int) -> pd.DataFrame:
     """For each text of ``left`` the ``most`` closest ones of ``right`` that are in
     another class, if their sketches allow a similarity of ``least``.
 
-    Registers may agree four standard deviations less often.  ``more`` marks
-    texts that have further ones.
+    Registers may agree four standard deviations less often.  Two texts only meet
+    in the first band that they share.  ``more`` marks texts with further partners.
     """
     registers = left["sketch"].shape[1]
     needed = registers * least - 4 * np.sqrt(registers * least * (1 - least))
-    columns = np.ascontiguousarray(right["sketch"].T)
-    found = []
-    for k in range(0, len(left["node"]), 64):
-        rows = np.ascontiguousarray(left["sketch"][k:k + 64].T)
-        agreed = np.zeros((rows.shape[1], columns.shape[1]), np.int16)
-        for mine, theirs in zip(rows, columns):
-            agreed += mine[:, None] == theirs
-        agreed[(agreed < needed) | (left["class"][k:k + 64, None] == right["class"])] = -1
-        count = (agreed >= 0).sum(1)
-        for row in np.flatnonzero(count):
-            best = np.argsort(-agreed[row], kind="stable")[:min(most, count[row])]
-            found.append(pd.DataFrame({"a": left["node"][k + row], "b": right["node"][best],
-                                       "more": bool(count[row] > most)}))
-    out = pd.concat(found, ignore_index=True) if found else pd.DataFrame(columns=["a", "b", "more"])
-    return out.assign(a=out[["a", "b"]].min(axis=1), b=out[["a", "b"]].max(axis=1))
+    mine, theirs = (np.ascontiguousarray(side["sketch"].T) for side in (left, right))
+    step = max(1, (1 << 20) // theirs.size)
+    visitors, residents, counts = [], [], []
+    for k in range(0, mine.shape[1], step):
+        equal = (mine[:, k:k + step, None] == theirs[:, None]).view(np.uint8)
+        agreed = sum(equal[r:r + 255].sum(0, dtype=np.uint8).astype(np.int32) for r in range(0, registers, 255))
+        row, column = np.nonzero((agreed >= needed) & (left["class"][k:k + step, None] != right["class"]))
+        keys = left["keys"][k + row]
+        first = (keys == right["keys"][column]).argmax(1) if len(row) else row
+        here = keys[np.arange(len(row)), first] == band
+        row, column = row[here], column[here]
+        order = np.lexsort((-agreed[row, column], row))
+        row, column = row[order], column[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < most
+        visitors.append(left["node"][k + row[best]])
+        residents.append(right["node"][column[best]])
+        counts.append(np.bincount(row, minlength=1)[row[best]])
+    return pd.DataFrame({"node": np.concatenate(visitors), "partner": np.concatenate(residents),
+                         "more": np.concatenate(counts) > most})
 
 
 def open_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of bands that hold several classes, with their class, whether
-    they are outside the band's largest one, and how many such members it has."""
+    """The members of bands that hold several classes, with their class and whether
+    they are outside the band's largest one."""
     named = shared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     sizes = named.groupBy("band", "class").agg(F.count("*").alias("size"))
     largest = F.max(F.struct("size", "class"))
-    several = sizes.groupBy("band").agg(largest.alias("largest"), F.sum("size").alias("all"),
-                                        F.count("*").alias("classes")).filter("classes > 1")
-    return named.join(several, "band").select(
-        "band", "node", "class", "members", (F.col("class") != F.col("largest.class")).alias("outside"),
-        (F.col("all") - F.col("largest.size")).alias("outsiders"))
+    several = sizes.groupBy("band").agg(largest.alias("largest"), F.count("*").alias("classes"))
+    return named.join(several.filter("classes > 1"), "band").select(
+        "band", "node", "class", "members", (F.col("class") != F.col("largest.class")).alias("outside"))
 
 
 def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
             block: int = 1024) -> DataFrame:
-    """Pairs of a member outside its band's largest class and its closest partners.
+    """The closest partners of each ``outside`` member among its bands' other members.
 
     A band is cut into blocks of about ``block`` members.  Outsiders visit every
     block, a group of ``block`` at a time, so no task holds a whole crowded band.
@@ -144,28 +150,32 @@ def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
     number = lambda count: F.ceil(F.col(count) / block).cast("int")
     deal = lambda count: F.pmod(F.xxhash64("node"), number(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), number(count) - 1))
-    known = members.join(sketches, "node")
+    outsiders = members.filter("outside").groupBy("band").agg(F.count("*").alias("outsiders"))
+    known = members.join(outsiders, "band").join(sketches, "node")
     home = known.withColumn("part", deal("members")).withColumn("turn", every("outsiders"))
     away = known.filter("outside").withColumn("part", every("members")).withColumn("turn", deal("outsiders"))
-    row = F.struct("node", "class", "sketch")
+    fields = ["node", "class", "sketch", "keys"]
+    row = F.struct(*fields)
     met = (home.withColumn("visits", F.lit(False)).unionByName(away.withColumn("visits", F.lit(True)))
            .groupBy("band", "part", "turn").agg(
                *[F.collect_list(F.when(F.col("visits") == away, row)).alias(name)
                  for name, away in (("visitors", True), ("residents", False))])
            .filter(F.size("visitors") * F.size("residents") > 0)
-           .select(*[F.col(f"{side}.{field}").alias(f"{side}_{field}") for side in ("visitors", "residents")
-                     for field in ("node", "class", "sketch")]))
+           .select("band", *[F.col(f"{side}.{field}").alias(f"{side} {field}")
+                             for side in ("visitors", "residents") for field in fields]))
+
+    def members_of(block: dict, side: str) -> dict:
+        node, named, sketch, keys = (block[f"{side} {field}"] for field in fields)
+        return {"node": np.asarray(node), "class": np.asarray(named), "keys": np.stack(list(keys)),
+                "sketch": np.frombuffer(b"".join(sketch), np.uint8).reshape(len(node), -1)}
 
     def compare(batches):
         for batch in batches:
             for block in batch.to_dict("records"):
-                left, right = [
-                    {"node": np.asarray(block[f"{side}_node"]), "class": np.asarray(block[f"{side}_class"]),
-                     "sketch": np.frombuffer(b"".join(block[f"{side}_sketch"]), np.uint8)
-                     .reshape(len(block[f"{side}_node"]), -1)} for side in ("visitors", "residents")]
-                yield partners(left, right, least, most)
+                yield partners(block["band"], members_of(block, "visitors"), members_of(block, "residents"),
+                               least, most)
 
-    return met.mapInPandas(compare, "a long, b long, more boolean")
+    return met.mapInPandas(compare, "node long, partner long, more boolean")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
@@ -190,23 +200,30 @@ def with_keys(docs: DataFrame) -> DataFrame:
                              "known id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))})
 
 
-def linked(shared: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
-    """Classes of the texts that are a near-copy of another, by verified links."""
+def linked(keys: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
+    """Classes of the texts that are a near-copy of another, by verified links.
+
+    Only members that had more partners than were taken look again, for eight
+    times as many, so rounds end soon and no possible partner is left out.
+    """
+    shared = written(shared_bands(keys), "shared-bands")
     tested = written(leader_pairs(shared), "leader-pairs")
     links = written(verified(tested, texts, width, least), "leader-links")
-    classes, sketches, most = connected(links), None, 1
+    classes, most = connected(links), 1
+    members = written(open_members(shared, classes), "open-members")
+    sketches = written(sketched(texts.join(members.select("node").distinct(), "node", "left_semi"), width)
+                       .join(keys, "node"), "sketches")
     while True:
-        members = written(open_members(shared, classes), "open-members")
-        if sketches is None:
-            sketches = written(sketched(texts.join(members.select("node").distinct(), "node", "left_semi"),
-                                        width), "sketches")
         found = written(closest(members, sketches, least, most), "closest")
-        pairs = written(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "open-pairs")
-        more = written(verified(pairs, texts, width, least), "open-links")
-        if more.isEmpty() and found.filter("more").isEmpty():
+        pairs = found.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+        pairs = written(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "open-pairs")
+        links = links.unionByName(written(verified(pairs, texts, width, least), "open-links"))
+        tested, classes, most = tested.unionByName(pairs), connected(links), 8 * most
+        again = written(found.filter("more").select("node", F.lit(True).alias("again")).distinct(), "again")
+        if again.isEmpty():
             return classes
-        tested, links = tested.unionByName(pairs), links.unionByName(more)
-        classes, most = connected(links), 8 * most
+        members = written(open_members(shared, classes).join(again, "node", "left")
+                          .withColumn("outside", F.col("again").isNotNull()), "open-members")
 
 
 def text_classes(docs: DataFrame, width: int, least: float, bands: int, rows: int) -> DataFrame:
@@ -216,10 +233,10 @@ def text_classes(docs: DataFrame, width: int, least: float, bands: int, rows: in
                                                      F.count("*").alias("rows"))
                      .withColumn("node", F.monotonically_increasing_id()), "equal-texts")
     keys = ["text digest", "known id"]
-    texts = (docs.join(copies, keys).dropDuplicates(keys)
-             .select("node", F.coalesce("text", F.lit("")).alias("text")))
-    shared = written(shared_bands(texts, width, bands, rows), "shared-bands")
-    classes = linked(shared, texts, width, least)
+    texts = written(docs.join(copies, keys).dropDuplicates(keys)
+                    .select("node", F.coalesce("text", F.lit("")).alias("text")), "different-texts")
+    keys = written(banded(texts, width, bands, rows), "bands")
+    classes = linked(keys, texts, width, least)
     return copies.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 

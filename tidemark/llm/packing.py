@@ -179,7 +179,8 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
     def groups(batches):
         from pyspark import TaskContext
 
-        encoder, end = word_encoder(tokenizer_path, remembered_words), np.array([end_id], "<u4")
+        opened = word_encoder.__wrapped__ if forget else word_encoder
+        encoder, end = opened(tokenizer_path, remembered_words), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         keys, tokens, held = [], [], 0
         for batch in batches:
@@ -194,8 +195,6 @@ def pack(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
                     keys, tokens, held = [], [], 0
         if keys:
             yield place(keys, tokens, sequence)
-        if forget:
-            encoder.words.clear()
 
     key_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"key {key_type}, {PIECES}" + (", ids binary" if with_ids else "")

@@ -30,7 +30,7 @@ def powers(base: int, count: int) -> np.ndarray:
     return out
 
 
-def portions(texts: list[str], most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def portions(texts: list[str], most_bytes: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of texts of up to ``most_bytes``; a longer text stands alone."""
     start, held = 0, 0
     for k, text in enumerate(texts):
