@@ -124,39 +124,3 @@ def champion_lookup(tickers: DataFrame, forecasts: DataFrame, eligible=SEQUENCE_
             .agg(F.min_by("model", F.struct("_s", "_o")).alias("model_name")))
     return (tickers.select("ticker").distinct().join(best, "ticker", "left")
             .withColumn("model_name", F.coalesce("model_name", F.lit(default))))
-
-
-def calibration_models(forecasts: DataFrame, bars: DataFrame | None = None) -> DataFrame:
-    """Fit and store one small model per (ticker, model, run_id).
-
-    The stored model is a least-squares calibration ``actual ≈ a + b·p`` of
-    the forecasts, with the ticker's min-max scaler of ``actual``.  The
-    fit is a per-key sum of cross products, so it scales with the keys.
-    """
-    reg = forecasts.filter(F.col("task") == "regression")
-    p, y = F.col("predicted"), F.col("actual")
-    g = reg.groupBy("ticker", "model", "run_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(p).alias("sp"), F.sum(y).alias("sy"),
-        F.sum(p * p).alias("spp"), F.sum(p * y).alias("spy"),
-        F.min(y).alias("scale_min"), F.max(y).alias("scale_max"),
-        F.max("produced_at").alias("saved_at"))
-    det = F.col("n") * F.col("spp") - F.col("sp") * F.col("sp")
-    b = F.when(F.abs(det) > EPS, (F.col("n") * F.col("spy") - F.col("sp") * F.col("sy")) / det)
-    b = F.coalesce(b, F.lit(1.0))
-    a = (F.col("sy") - b * F.col("sp")) / F.col("n")
-    return g.select("ticker", "model", "run_id", "n",
-                    F.create_map(F.lit("intercept"), a, F.lit("slope"), b).alias("params"),
-                    F.create_map(F.lit("min"), F.col("scale_min"),
-                                 F.lit("max"), F.col("scale_max")).alias("scaler"),
-                    "saved_at")
-
-
-def load_champion_models(store: DataFrame, champions: DataFrame) -> DataFrame:
-    """The stored model and scaler of each ticker's champion (latest save
-    of that model); tickers whose champion has no stored model get none."""
-    chosen = store.join(champions.select("ticker", F.col("model_name").alias("model")),
-                        ["ticker", "model"], "left_semi")
-    return (chosen.groupBy("ticker")
-            .agg(F.max_by(F.struct("model", "run_id", "params", "scaler", "saved_at"),
-                          F.struct("saved_at", "run_id")).alias("m"))
-            .select("ticker", "m.*"))

@@ -383,17 +383,6 @@ def registry_promote(spark: SparkSession, data_dir: str,
     return register_champions(fc, champs, table_root)
 
 
-def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a calibration model and scaler per (ticker, model, run), then
-    load each ticker's champion pair from the store."""
-    fc = _forecasts(spark, data_dir)
-    root = job_dir(spark, "model_store")
-    reg.calibration_models(fc).write.mode("overwrite").partitionBy("model").parquet(root)
-    stored = spark.read.parquet(root)
-    champs = reg.champion_select(met.regression_metrics(fc), "2026-01-01 00:00:00")
-    return reg.load_champion_models(stored, champs)
-
-
 def regression_report(spark: SparkSession, data_dir: str,
                       split_date: str = "2025-07-01") -> DataFrame:
     fc = read_table(spark, data_dir, "model_forecasts").dropDuplicates().filter(

@@ -24,7 +24,7 @@ from tidemark.schemas import PREDICTION_STORE
 from tidemark.session import ensure_utc, job_dir, table_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
-from tidemark.sources import fs, store
+from tidemark.sources import dated, fs, store
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.ticks import valid_ticks
 from tidemark.streaming.ticks import (read_landed_ticks, start_reject_stream,
@@ -178,17 +178,15 @@ def merge_ticks_into_predictions(table: DataFrame, ticks: DataFrame) -> DataFram
 
 
 def predictions_sink(lexicon: DataFrame, initial: DataFrame):
+    """Merge each micro-batch into the predictions table, of which only the dates
+    of its ticks are read and written."""
     def sink(batch: DataFrame, batch_id: int, out_dir: str):
-        spark = batch.sparkSession
-        root = f"{out_dir}/predictions"
-        if store.latest_version(root) is None:
-            store.commit(initial, root, 0)
-        if store.latest_version(root) >= batch_id + 1:
-            return
-        current = store.read_latest(spark, root, PREDICTION_STORE)
+        spark, root = batch.sparkSession, f"{out_dir}/predictions"
+        dated.write(initial, root, 0)
+        current = dated.read(spark, root, PREDICTION_STORE, dated.touched(batch), before=batch_id + 1)
         scored = _scored(batch.select("msg_offset", "ticker", "date", "ingested_at",
                                       "headlines"), lexicon)
-        store.commit(merge_ticks_into_predictions(current, scored), root, batch_id + 1)
+        dated.write(merge_ticks_into_predictions(current, scored), root, batch_id + 1)
     return sink
 
 
@@ -199,7 +197,7 @@ def _prediction_table(spark, data_dir):
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream(spark, data_dir, "tick_upsert",
                   [predictions_sink(_lexicon(spark, data_dir), _prediction_table(spark, data_dir))])
-    t = store.read_latest(spark, f"{out}/predictions", PREDICTION_STORE)
+    t = dated.read(spark, f"{out}/predictions", PREDICTION_STORE)
     return t.select("ticker", "date", "predicted_close", "actual_close", "sentiment_score",
                     "model_used", F.col("created_at").cast("timestamp").alias("created_at"),
                     F.col("updated_at").cast("timestamp").alias("updated_at"))
@@ -216,7 +214,7 @@ def backfill_sink(bars: DataFrame):
         both = prev.unionByName(day).agg(F.max("day").alias("day"))
         store.commit(both, clock, batch_id + 1)
         today = both.select("day").scalar()
-        table = store.read_latest(spark, root, PREDICTION_STORE)
+        table = dated.read(spark, root, PREDICTION_STORE)
         pending = table.filter(F.col("actual_close").isNull() & (F.col("date") < today))
         closes = (bars.join(pending.select("ticker", "date"), ["ticker", "date"], "left_semi")
                   .select("ticker", "date",
@@ -253,62 +251,6 @@ def champion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _champions(spark, data_dir, tickers)
 
 
-def inference_sink(store_path: str, champions_path: str):
-    """Score ready windows with each ticker's champion, re-read per batch.
-
-    The model store and the champion table are written once, before the
-    stream starts, and read again by every batch, so a refreshed store is
-    picked up without rescanning the forecasts.  The stored model of a
-    champion is its calibration ``a + b·p`` applied to the window's last
-    close; a ticker whose champion has no stored model gets a NULL
-    prediction and model ``none``.
-    """
-    def sink(batch: DataFrame, batch_id: int, out_dir: str):
-        spark = batch.sparkSession
-        stored = spark.read.parquet(store_path)
-        known = spark.read.parquet(champions_path)
-        champs = (batch.select("ticker").distinct().join(known, "ticker", "left")
-                  .withColumn("model_name",
-                              F.coalesce("model_name", F.lit(reg.DEFAULT_CHAMPION))))
-        models = reg.load_champion_models(stored, champs)
-        ready = batch.filter("ready").select("msg_offset", "ticker", "date", "window")
-        j = ready.join(models.select("ticker", "model", "params"), "ticker", "left")
-        last = F.element_at("window", -1)
-        pred = F.col("params")["intercept"] + F.col("params")["slope"] * last
-        scored = j.select("msg_offset", "ticker", "date",
-                          F.coalesce("model", F.lit("none")).alias("model_used"),
-                          F.round(pred, 4).alias("predicted_close"))
-        store.append(scored, f"{out_dir}/inference", batch_id)
-    return sink
-
-
-def stream_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = met.clean_forecasts(read_table(spark, data_dir, "model_forecasts"))
-    root = job_dir(spark, "serving_models")
-    reg.calibration_models(fc).write.mode("overwrite").parquet(f"{root}/store")
-    tickers = fc.select("ticker").distinct()
-    reg.champion_lookup(tickers, fc).write.mode("overwrite").parquet(f"{root}/champions")
-    out = _stream(spark, data_dir, "tick_inference",
-                  [inference_sink(f"{root}/store", f"{root}/champions")])
-    path = f"{out}/inference"
-    if not fs.exists(path, spark):
-        return spark.createDataFrame([], "msg_offset long, ticker string, date date, "
-                                         "model_used string, predicted_close double")
-    return spark.read.parquet(path)
-
-
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion reloads: at a ticker's first tick and after each 100-tick
-    drift check, the production model is looked up again."""
-    out = _stream(spark, data_dir, "tick_refresh")
-    t = read_landed_ticks(spark, out)
-    events = t.filter((F.col("n_seen") == 1) | (F.col("n_seen") % 100 == 0)).select(
-        "ticker", "msg_offset", "n_seen",
-        F.when(F.col("n_seen") == 1, "first_sight").otherwise("drift_check").alias("reason"))
-    champs = _champions(spark, data_dir, events.select("ticker").distinct())
-    return events.join(champs, "ticker", "left")
-
-
 # Drift ------------------------------------------------------------------------
 
 def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
