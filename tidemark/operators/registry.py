@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.metrics import EPS, regression_metrics
+from tidemark.operators.metrics import regression_metrics
 
 # Sequence models eligible to serve live predictions, in tie-break order.
 SEQUENCE_MODELS = ["LSTM-Baseline", "FinBERT-LSTM", "GRU", "BiLSTM", "CNN-LSTM"]
