@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ["universe", "price_bars", "news_fetches", "tick_messages", "sentiment_lexicon",
-          "headline_labels", "model_forecasts", "prediction_store", "lookup_requests"]
+          "headline_labels", "model_forecasts", "prediction_store", "lookup_requests",
+          "wire_headlines"]
 
 
 def duck(data_dir, sql):

@@ -58,6 +58,10 @@ LOOKUP_REQUESTS = _s(("request_id", LongType()), ("ticker", StringType()),
                      ("date", DateType()),
                      ("requested_at", TimestampNTZType()))
 
+WIRE_HEADLINES = _s(("item_id", LongType()), ("ticker", StringType()),
+                    ("published_at", TimestampNTZType()), ("outlet", StringType()),
+                    ("title", StringType()))
+
 TABLES = {
     "universe": UNIVERSE,
     "price_bars": PRICE_BARS,
@@ -68,6 +72,7 @@ TABLES = {
     "model_forecasts": MODEL_FORECASTS,
     "prediction_store": PREDICTION_STORE,
     "lookup_requests": LOOKUP_REQUESTS,
+    "wire_headlines": WIRE_HEADLINES,
 }
 
 # Clean daily bars, the key (ticker, date).
