@@ -110,13 +110,14 @@ def tick_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sentiment, latest values and the predictions table -------------------------
 
 def _scored(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return sen.score_lists(batch, "headlines", lexicon, ["msg_offset"], out="sentiment")
+    return sen.score_lists(batch, "headlines", lexicon, ["partition", "msg_offset"],
+                           out="sentiment")
 
 
 def sentiment_sink(lexicon: DataFrame):
     def sink(batch: DataFrame, batch_id: int, out_dir: str):
-        scored = _scored(batch.select("msg_offset", "ticker", "headlines"), lexicon)
-        store.append(scored.select("msg_offset", "ticker",
+        scored = _scored(batch.select("partition", "msg_offset", "ticker", "headlines"), lexicon)
+        store.append(scored.select("partition", "msg_offset", "ticker",
                                    F.col("n_headlines"), "sentiment",
                                    F.lit(0.0).alias("second_score")),
                      f"{out_dir}/sentiment", batch_id)
@@ -138,8 +139,8 @@ def latest_sink(lexicon: DataFrame, ttl_hours: int = 24):
     def sink(batch: DataFrame, batch_id: int, out_dir: str):
         spark = batch.sparkSession
         root = f"{out_dir}/latest"
-        scored = _scored(batch.select("msg_offset", "ticker", "date", "close", "ingested_at",
-                                      "headlines"), lexicon)
+        scored = _scored(batch.select("partition", "msg_offset", "ticker", "date", "close",
+                                      "ingested_at", "headlines"), lexicon)
         row = F.struct("msg_offset", "date", "close", "sentiment", "ingested_at")
         newest = (scored.groupBy("ticker").agg(F.max_by(row, "msg_offset").alias("r"))
                   .select("ticker", "r.msg_offset", "r.date", "r.close", "r.sentiment",
@@ -184,7 +185,7 @@ def predictions_sink(lexicon: DataFrame, initial: DataFrame):
         spark, root = batch.sparkSession, f"{out_dir}/predictions"
         dated.write(initial, root, 0)
         current = dated.read(spark, root, PREDICTION_STORE, dated.touched(batch), before=batch_id + 1)
-        scored = _scored(batch.select("msg_offset", "ticker", "date", "ingested_at",
+        scored = _scored(batch.select("partition", "msg_offset", "ticker", "date", "ingested_at",
                                       "headlines"), lexicon)
         dated.write(merge_ticks_into_predictions(current, scored), root, batch_id + 1)
     return sink
