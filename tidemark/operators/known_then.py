@@ -44,12 +44,16 @@ def with_known_news(moments: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def replay_prices(moments: pd.DataFrame, fetched: pd.DataFrame) -> pd.DataFrame:
     """Go through one ticker's moments in order of time, taking in each bar when it
-    was fetched; a later fetch of a day replaces the one before."""
+    was fetched; a later fetch of a day replaces the one before.  Nothing is known
+    at a moment without a time."""
     moments = moments.sort_values("created_at", kind="stable")
     fetched = fetched.sort_values(["fetched_at", "close"])
     bars = list(zip(fetched["fetched_at"], fetched["date"], fetched["close"]))
     days, closes, taken, rows = [], {}, 0, []
     for moment in moments["created_at"]:
+        if pd.isna(moment):
+            rows.append((None, None, None))
+            continue
         while taken < len(bars) and bars[taken][0] <= moment:
             _, day, close = bars[taken]
             if day not in closes:

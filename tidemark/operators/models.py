@@ -105,6 +105,35 @@ def window_samples(bars: DataFrame, features=("open_s", "high_s", "low_s", "volu
     return feat.chrono_split(win)
 
 
+def fit_each(rows: DataFrame, fit, schema: str, failures: bool = False) -> DataFrame:
+    """Forecasts of a fit made on each ticker's rows alone.
+
+    With ``failures`` there is a column ``error`` more: a ticker whose numbers
+    cannot be fitted, or whose rows are too few, gives one row with the reason and
+    leaves the other tickers as they are.  Without it, the first such error ends
+    the job and short series have no row.
+    """
+    ship_code(rows.sparkSession)
+    if not failures:
+        return rows.groupBy(KEY).applyInPandas(fit, schema)
+    columns = [field.split()[0] for field in schema.split(", ")] + ["error"]
+    absent = dict.fromkeys(columns)
+
+    def guarded(pdf: pd.DataFrame) -> pd.DataFrame:
+        error = "too few rows"
+        try:
+            found = fit(pdf)
+            if not np.isfinite(found["predicted"].astype(float)).all():
+                raise ValueError("a forecast is not a finite number")
+        except (ArithmeticError, ValueError) as exc:
+            found, error = pd.DataFrame(), f"{type(exc).__name__}: {exc}"
+        if found.empty:
+            return pd.DataFrame([absent | {KEY: pdf[KEY].iloc[0], "error": error}])
+        return found.assign(error=None)
+
+    return rows.groupBy(KEY).applyInPandas(guarded, f"{schema}, error string")
+
+
 def _ridge_fit_predict(penalties):
     out_cols = ["ticker", "date", "actual", "predicted", "penalty", "coef"]
 
@@ -136,19 +165,18 @@ def _ridge_fit_predict(penalties):
     return run
 
 
-def window_ridge(samples: DataFrame, penalties=(1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0)
-                 ) -> DataFrame:
+def window_ridge(samples: DataFrame, penalties=(1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0),
+                 failures: bool = False) -> DataFrame:
     """Per ticker: ridge regression of the next scaled close on the
     flattened window, fitted on train windows, penalty chosen on
     validation windows, predicting test windows mapped back to prices.
 
     One group is one ticker's windows (bounded by its trading days); the
-    solve is a 41 x 41 system."""
-    ship_code(samples.sparkSession)
+    solve is a 41 x 41 system.  ``failures`` as for :func:`fit_each`."""
     schema = ("ticker string, date date, actual double, predicted double, penalty double, "
               "coef array<double>")
-    return (samples.select(KEY, ORDER, "x", "y", "close", "close_min", "close_max", "split")
-            .groupBy(KEY).applyInPandas(_ridge_fit_predict(list(penalties)), schema))
+    rows = samples.select(KEY, ORDER, "x", "y", "close", "close_min", "close_max", "split")
+    return fit_each(rows, _ridge_fit_predict(list(penalties)), schema, failures)
 
 
 # --------------------------------------------------------------- tree models
@@ -257,9 +285,10 @@ def boosted_direction(frame: DataFrame, trees: int = 500, depth: int = 6, rate:
                        p_up.alias("p_up"))
 
 
-def fit_forest(frame: DataFrame, trees: int = 300, depth: int = 10, leaf: int = 2):
+def fit_forest(frame: DataFrame, trees: int = 300, depth: int = 10, leaf: int = 3):
     """Random forest on the up move with balanced class weights
-    ``n / (2·n_class)`` over the fitted rows."""
+    ``n / (2·n_class)`` over the fitted rows.  Leaves of three rows or more
+    also keep nodes of fewer than five rows from being split."""
     fit_rows = _assembled(frame.filter(F.col("split") != "test")).withColumn(
         "label", F.col("direction").cast("double"))
     counts = fit_rows.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
@@ -443,12 +472,13 @@ def _additive(fit_share: float, changepoints: int, yearly: int, weekly: int, pen
 
 
 def additive_forecast(merged: DataFrame, fit_share: float = 0.85, changepoints: int = 25,
-                      yearly: int = 10, weekly: int = 3, penalty: float = 10.0) -> DataFrame:
+                      yearly: int = 10, weekly: int = 3, penalty: float = 10.0,
+                      failures: bool = False) -> DataFrame:
     """Piecewise-linear trend with changepoints in the first 80% of the fit
     period, yearly and weekly Fourier terms and a sentiment regressor,
     fitted by ridge on the first 85% of each ticker's bars and forecast on
-    the bar dates that follow (aligned by date)."""
-    ship_code(merged.sparkSession)
+    the bar dates that follow (aligned by date).  ``failures`` as for
+    :func:`fit_each`."""
     schema = "ticker string, date date, actual double, predicted double"
-    return (merged.select(KEY, ORDER, "close", "lexicon_score").groupBy(KEY)
-            .applyInPandas(_additive(fit_share, changepoints, yearly, weekly, penalty), schema))
+    return fit_each(merged.select(KEY, ORDER, "close", "lexicon_score"),
+                    _additive(fit_share, changepoints, yearly, weekly, penalty), schema, failures)

@@ -23,7 +23,7 @@ from tidemark.schemas import BARS, MODEL_METRICS
 from tidemark.session import ensure_utc, job_dir, table_dir
 from tidemark.sources import bars as bars_src
 from tidemark.sources import news as news_src
-from tidemark.sources import store
+from tidemark.sources import dated, store
 from tidemark.sources.tables import read_table
 
 AS_OF = "2026-01-01"
@@ -453,20 +453,28 @@ def retrain_gate(spark: SparkSession, data_dir: str, min_rows: int = 30,
                             _store_table(spark, data_dir), min_rows, emergency)
 
 
-def backfill_actuals(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Settle pending stored predictions from the bar of exactly that date
-    and write the updated table as a new version."""
-    table = _store_table(spark, data_dir)
-    pending = table.filter(F.col("actual_close").isNull()
-                           & (F.col("date") < F.to_date(F.lit(as_of)))).select("ticker", "date")
+def backfill_actuals(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                     table_root: str | None = None) -> DataFrame:
+    """Settle pending stored predictions from the bar of exactly that date.
+
+    The predictions table lives under ``table_root`` and starts from the landed
+    rows.  Only the dates that get a close are read again and rewritten, so a
+    second run over the same bars writes nothing."""
+    landed = _store_table(spark, data_dir)
+    root = table_dir(spark, "predictions", table_root)
+    dated.write(landed, root, 0)
+    pending = dated.read(spark, root, landed.schema).filter(
+        F.col("actual_close").isNull() & (F.col("date") < F.to_date(F.lit(as_of))))
     closes = (_bars(spark, data_dir).join(pending, ["ticker", "date"], "left_semi")
               .select("ticker", "date",
                       F.round("close", 4).cast("decimal(12,4)").alias("actual_close")))
-    merged = upsert(table, closes, ["ticker", "date"], ["actual_close"])
-    root = job_dir(spark, "predictions")
-    store.commit(merged, root, 1)
-    out = store.read_latest(spark, root, table.schema)
-    return out.select("ticker", "date", "predicted_close", "actual_close", "model_used")
+    days = dated.touched(closes)
+    if days:
+        merged = upsert(dated.read(spark, root, landed.schema, days), closes, ["ticker", "date"],
+                        ["actual_close"])
+        dated.write(merged, root, dated.merge_version(root, spark))
+    return dated.read(spark, root, landed.schema).select(
+        "ticker", "date", "predicted_close", "actual_close", "model_used")
 
 
 def champion_lookup_table(spark: SparkSession, data_dir: str, tickers: DataFrame) -> DataFrame:

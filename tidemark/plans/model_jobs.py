@@ -129,16 +129,19 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.additive_forecast(merged)
 
 
-SWEEP_STATUS = "model string, task string, status string, error string"
+SWEEP_STATUS = "model string, task string, ticker string, status string, error string"
 
 
 def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
-                    parallel: int = 3) -> tuple[DataFrame, DataFrame]:
+                    parallel: int = 3, features: DataFrame | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
     """Every model on every ticker with enough rows, as one forecast table
     in the shape of the landed ``model_forecasts``, plus a status row per
-    model (a model that fails is skipped and reported, not fatal).
+    model and one per ticker that a model could not fit.  A failure is
+    skipped and reported; all other tickers and models keep their results.
 
-    The clean bars, the tree-model frame and the merged sentiment are
+    ``features`` is a stored feature table to train on; without it bars and
+    daily sentiment are read from the landed tables.  The clean bars, the tree-model frame and the merged sentiment are
     written once and shared by all fits.  The fits are independent Spark
     jobs submitted from ``parallel`` threads, so a fit whose work is mostly
     driver-side (tree growth) overlaps with the grouped per-ticker solves.
@@ -146,13 +149,17 @@ def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
     from concurrent.futures import ThreadPoolExecutor
 
     root = job_dir(spark, "sweep")
-    bars = _materialise(_bars(spark, data_dir), f"{root}/_bars")
+    if features is None:
+        bars = _materialise(_bars(spark, data_dir), f"{root}/_bars")
+        daily = sen.daily_sentiment(read_table(spark, data_dir, "news_fetches"),
+                                    read_table(spark, data_dir, "sentiment_lexicon"))
+        merged = _materialise(feat.merge_features(bars, daily), f"{root}/_merged")
+    else:
+        bars, merged = features.select(*bars_src.BAR_COLUMNS), features
     frame = _materialise(mdl.tabular_frame(bars), f"{root}/_frame")
-    daily = sen.daily_sentiment(read_table(spark, data_dir, "news_fetches"),
-                                read_table(spark, data_dir, "sentiment_lexicon"))
-    merged = _materialise(feat.merge_features(bars, daily), f"{root}/_merged")
 
     def tag(df, model, task):
+        error = F.col("error") if "error" in df.columns else F.lit(None).cast("string")
         return df.select(F.lit(model).alias("model"), F.lit(task).alias("task"), "ticker",
                          F.col("date").alias("target_date"),
                          F.col("actual").cast("double").alias("actual"),
@@ -160,14 +167,13 @@ def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
                          F.substring(F.sha2(F.concat_ws("_", F.lit(model), "ticker",
                                                         F.lit(run_time)), 256), 1, 32)
                          .alias("run_id"),
-                         F.to_timestamp(F.lit(run_time)).alias("produced_at"))
+                         F.to_timestamp(F.lit(run_time)).alias("produced_at"), error.alias("error"))
     builders = [
         ("WindowRidge", "regression",
-         lambda: mdl.window_ridge(mdl.window_samples(bars))
-         .select("ticker", "date", "actual", "predicted")),
+         lambda: mdl.window_ridge(mdl.window_samples(bars), failures=True)),
         ("GBTRegressor", "regression", lambda: mdl.boosted_regression(frame)),
         ("AR5", "regression", lambda: mdl.ar_walk_forward(bars)),
-        ("Additive", "regression", lambda: mdl.additive_forecast(merged)),
+        ("Additive", "regression", lambda: mdl.additive_forecast(merged, failures=True)),
         ("GBTClassifier", "direction",
          lambda: mdl.boosted_direction(frame).select("ticker", "date", "actual", "predicted")),
         ("RandomForest", "direction", lambda: mdl.forest_direction(frame)),
@@ -177,27 +183,31 @@ def sweep_forecasts(spark: SparkSession, data_dir: str, run_time: str,
         name, task, build = spec
         try:
             tag(build(), name, task).write.mode("overwrite").parquet(f"{root}/model={name}")
-            return (name, task, "ok", None)
+            return (name, task, None, "ok", None)
         except Exception as exc:
-            return (name, task, "failed", f"{type(exc).__name__}: {exc}")
+            return (name, task, None, "failed", f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         status = list(pool.map(run, builders))
     status_df = spark.createDataFrame(status, SWEEP_STATUS)
-    done = [n for n, _, st, _ in status if st == "ok"]
+    done = [row[0] for row in status if row[3] == "ok"]
     if not done:
         empty = spark.createDataFrame([], read_table(spark, data_dir, "model_forecasts").schema)
         return empty, status_df
-    fc = spark.read.parquet(*[f"{root}/model={n}" for n in done]).select(
+    rows = spark.read.parquet(*[f"{root}/model={n}" for n in done])
+    fc = rows.filter("error IS NULL").select(
         "model", "task", "ticker", "target_date", "actual", "predicted", "run_id",
         "produced_at")
-    return fc, status_df
+    unfitted = rows.filter("error IS NOT NULL").select(
+        "model", "task", "ticker", F.lit("failed").alias("status"), "error")
+    return fc, status_df.unionByName(unfitted)
 
 
 def model_sweep(spark: SparkSession, data_dir: str,
                 run_time: str = "2026-01-01 00:00:00") -> DataFrame:
     """All metrics of all fitted models, regression and classification;
-    a model that failed gives one row with its status and error."""
+    a model that failed, or a ticker that it could not fit, gives one row with
+    its status and error."""
     raw, status = sweep_forecasts(spark, data_dir, run_time)
     fc = met.clean_forecasts(raw)
     reg_m = met.regression_metrics(fc).select(
@@ -207,7 +217,8 @@ def model_sweep(spark: SparkSession, data_dir: str,
     ok = reg_m.unionByName(cls_m, allowMissingColumns=True).withColumn("status", F.lit("ok"))
     failed = (status.filter(F.col("status") != "ok")
               .select(F.when(F.col("task") == "regression", "regression")
-                      .otherwise("classification").alias("type"), "model", "status", "error"))
+                      .otherwise("classification").alias("type"), "model", "ticker", "status",
+                      "error"))
     return (ok.unionByName(failed, allowMissingColumns=True)
             .select("type", "model", "ticker", "n", "mae", "rmse", "mape_pct", "accuracy", "f1",
                     "status", "error"))
@@ -217,7 +228,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
                   emergency: bool = False, min_rows: int = 30,
                   table_root: str | None = None) -> DataFrame:
     """Gate on newly settled predictions; when due, rebuild features, sweep
-    all models and log the run.  Only a run that beats the best error so far
+    all models over them and log the run.  Only a run that beats the best error so far
     changes the production table and the registry.  Returns the log row."""
     landed = read_table(spark, data_dir, "model_forecasts")
     table = read_table(spark, data_dir, "prediction_store").dropDuplicates()
@@ -228,8 +239,8 @@ def retrain_cycle(spark: SparkSession, data_dir: str, run_time: str = "2026-01-0
     old = met.regression_metrics(met.clean_forecasts(landed))
     old_best = old.select(F.min("mae")).scalar()
     if due:
-        feature_store_build(spark, data_dir)
-        fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time)[0])
+        features = feature_store_build(spark, data_dir)
+        fc = met.clean_forecasts(sweep_forecasts(spark, data_dir, run_time, features=features)[0])
         new = met.regression_metrics(fc)
     else:
         new = old.limit(0)
