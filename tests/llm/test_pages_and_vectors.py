@@ -23,6 +23,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(PAGE) == "A & B\n\nFirst, with bold text, and a link.\n\nSecond one\n\nx\n\ny"
 
 
+def test_articles_side_by_side_and_share_prices_are_text():
+    part = "<article><h2>{0}</h2><p>{0} goes on, at length, and on, as texts do.</p></article>"
+    teaser = "<article><p><a href='/x'>Another, story, that, is, told, elsewhere</a></p></article>"
+    page = f"<main>{part.format('One')}{part.format('Two')}{teaser}</main>"
+    assert main_text(page).split("\n\n") == [
+        "One", "One goes on, at length, and on, as texts do.",
+        "Two", "Two goes on, at length, and on, as texts do."]
+    page = ("<article><p>It rose, again, and again, on Monday.</p><p class='share-price'>It is at 5 now.</p>"
+            "<div class='share-buttons'>Tell a friend</div><div class='share'>Send</div></article>")
+    assert main_text(page) == "It rose, again, and again, on Monday.\n\nIt is at 5 now."
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "<p>", "just text", "<p>a<p>a", "</div></p>x<b><i>y", "<div>" * 3000 + "deep"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")

@@ -35,7 +35,8 @@ ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"related|respond|share(?=$|\s|[_-]?(?:bar|box|buttons?|icons?|links?|list|this|tools?|widget)\b)|"
+    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE)
 WHOLE = {"html", "body", "main", "article"}
 
@@ -166,10 +167,13 @@ def main_text(html: str) -> str:
     enclosing = best
     while enclosing is not None and enclosing.tag not in ("article", "main"):
         enclosing = enclosing.parent
+    least = max(2.0, 0.2 * discounted(best))
     if enclosing is not None:
-        kept = {id(enclosing)}
+        # A text can be spread over several articles side by side.
+        kept = {id(enclosing)} | {id(x) for x in enclosing.parent.parts if isinstance(x, Element)
+                                  and x.tag == enclosing.tag and not x.dropped
+                                  and discounted(x) >= least and x.linked < 0.25 * x.chars}
     else:
-        least = max(2.0, 0.2 * discounted(best))
         around = best.parent.parts if best.parent is not None else [best]
         kept = {id(x) for x in around if isinstance(x, Element) and not x.dropped and (
             x is best or discounted(x) >= least or x.tag in HEADINGS
@@ -177,6 +181,8 @@ def main_text(html: str) -> str:
 
     def belongs(node: Element | None) -> bool:
         while node is not None and id(node) not in kept:
+            if node.tag == "article" and 2 * node.linked > node.chars:
+                return False  # it only points to another text
             node = node.parent
         return node is not None
 
