@@ -95,3 +95,12 @@ def test_one_file_or_many_and_a_restart_give_the_same_ticks(spark, tmp_path):
 
     whole = run("one", [len(rows)])
     assert len(whole) == 60 and whole == run("many", [13, 40, len(rows)])
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    rows = [tick(0, i, "AB"[i % 2], float(i))[1:] for i in range(40)]
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    spark.createDataFrame(rows, TOPIC.partition(", ")[2]).repartition(8).write.parquet(topic)
+    start_tick_stream(spark, topic, out, [])
+    assert [p.name for p in (tmp_path / "out" / "ticks").glob("batch=*")] == ["batch=0"]
+    assert read_landed_ticks(spark, out).count() == 40

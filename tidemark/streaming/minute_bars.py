@@ -48,7 +48,7 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
              "day_volume", "day")
 
 
-def stream_minute_bars(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1000
+def stream_minute_bars(spark: SparkSession, source: str, out_dir: str, max_bytes_per_trigger: int = 16 << 30
                        ) -> DataFrame:
     """Bring the bars under ``out_dir`` up to date with the topic and return them."""
     landed, bars = f"{out_dir}/priced", f"{out_dir}/bars"
@@ -64,7 +64,7 @@ def stream_minute_bars(spark: SparkSession, source: str, out_dir: str, max_files
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(bars))
 
-    query = (read_tick_source(spark, source, max_files_per_trigger).writeStream.foreachBatch(each_batch)
+    query = (read_tick_source(spark, source, max_bytes_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint/minute_bars")
              .trigger(availableNow=True).start())
     query.awaitTermination()
