@@ -104,3 +104,10 @@ def test_many_small_files_are_one_batch(spark, tmp_path):
     start_tick_stream(spark, topic, out, [])
     assert [p.name for p in (tmp_path / "out" / "ticks").glob("batch=*")] == ["batch=0"]
     assert read_landed_ticks(spark, out).count() == 40
+
+
+def test_a_filter_on_the_reason_does_not_parse_again(spark, tmp_path):
+    spark.createDataFrame([tick(0, 1, "A", 1.0)], TOPIC).write.parquet(str(tmp_path / "topic"))
+    valid = parse_ticks(spark.read.parquet(str(tmp_path / "topic"))).filter("reason IS NULL")
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson(payload") == 1 and valid.count() == 1

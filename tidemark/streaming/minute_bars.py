@@ -24,12 +24,11 @@ BARS = ("ticker string, minute timestamp, open double, high double, low double,
 
 def priced_ticks(messages: DataFrame) -> DataFrame:
     """Valid ticks with a close above 0; a volume that is no JSON integer is NULL."""
-    volume = "try_variant_get(try_parse_json(payload), '$.volume', 'variant')"
-    whole = F.expr(f"CASE WHEN schema_of_variant({volume}) = 'BIGINT' "
-                   f"THEN try_variant_get({volume}, '$', 'bigint') END")
-    return (parse_ticks(messages.withColumn("whole_volume", whole))
-            .filter("reason IS NULL AND close > 0")
-            .select("msg_offset", "ticker", "ingested_at", "close", "whole_volume",
+    whole = F.expr("CASE WHEN schema_of_variant(sent_volume) = 'BIGINT' "
+                   "THEN try_variant_get(sent_volume, '$', 'bigint') END")
+    return (parse_ticks(messages).filter("reason IS NULL AND close > 0")
+            .withColumn("sent_volume", F.expr("try_variant_get(try_parse_json(payload), '$.volume', 'variant')"))
+            .select("msg_offset", "ticker", "ingested_at", "close", whole.alias("whole_volume"),
                     F.xxhash64("payload").alias("copy"), F.to_date("ingested_at").alias("day")))
 
 
