@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.stream_jobs import sentiment_sink
 from tidemark.sources.ticks import parse_ticks
-from tidemark.streaming.ticks import read_landed_ticks, start_tick_stream, tick_state
+from tidemark.streaming.ticks import read_landed_ticks, read_tick_source, start_tick_stream, tick_state
 
 NOON = dt.datetime(2025, 3, 3, 12)
 TOPIC = "partition int, msg_offset long, msg_key string, payload string, arrived_at timestamp_ntz"
@@ -111,3 +111,19 @@ def test_a_filter_on_the_reason_does_not_parse_again(spark, tmp_path):
     valid = parse_ticks(spark.read.parquet(str(tmp_path / "topic"))).filter("reason IS NULL")
     plan = valid._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(payload") == 1 and valid.count() == 1
+
+
+def test_messages_of_one_landed_file_are_parsed_by_several_tasks(spark, tmp_path):
+    messages = [tick(0, i, "T", 1.0) for i in range(200)]
+    spark.createDataFrame(messages, TOPIC).drop("partition").coalesce(1).write.parquet(f"{tmp_path}/topic")
+    key, tasks = "spark.sql.adaptive.coalescePartitions.enabled", []
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # else so few rows would be put together again
+    try:
+        query = (read_tick_source(spark, f"{tmp_path}/topic").writeStream.trigger(availableNow=True)
+                 .foreachBatch(lambda batch, _: tasks.append(
+                     batch.select(F.spark_partition_id()).distinct().count())).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    assert len(tasks) == 1 and tasks[0] > 1
