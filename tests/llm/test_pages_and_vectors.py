@@ -108,3 +108,16 @@ def test_near_search_reads_more_of_many_lists(spark):
         away = ((points - points[q]) ** 2).sum(1)
         hits += len({*np.argsort(away)[1:11].tolist()} & {*found[q]})
     assert hits / 1000 >= 0.9
+
+
+def test_graph_reaches_clusters_far_from_each_other():
+    draw = np.random.default_rng(3)
+    middles = draw.normal(size=(40, 16))
+    near = lambda count: middles[np.arange(count) % 40] + 0.02 * draw.normal(size=(count, 16))
+    centroids = near(1200)
+    graph = near_search.CentroidGraph(centroids)
+    hits = 0
+    for query in near(80):
+        true = np.argsort(((centroids - query) ** 2).sum(1))[:20].tolist()
+        hits += len({*true} & {k for _, k in graph.nearest(query, 20)})
+    assert hits / 1600 >= 0.9

@@ -48,28 +48,47 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 12) -> np.ndarra
     return centroids
 
 
+def far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Positions of points chosen one by one, each the farthest from those before it."""
+    chosen = [0]
+    away = ((points - points[0]) ** 2).sum(1)
+    while len(chosen) < count and away.max() > 0:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(1))
+    return np.array(chosen)
+
+
 class CentroidGraph:
-    """A neighbour graph over centroids, searched best first."""
+    """A neighbour graph over centroids, searched best first.
+
+    Links lead both ways, so no centroid is out of reach because others are nearer
+    to its neighbours.  Clusters far from each other share no links at all; a search
+    therefore enters at centroids far apart, of which each such cluster has some.
+    """
 
     def __init__(self, centroids: np.ndarray, links: int = 16):
         self.centroids = centroids
         away = squared_distances(centroids, centroids)
-        self.links = np.argsort(away, axis=1, kind="stable")[:, 1:links + 1]
-        self.entries = np.unique(np.linspace(0, len(centroids) - 1, 8).astype(int))
+        np.fill_diagonal(away, np.inf)
+        near = np.argsort(away, axis=1, kind="stable")[:, :min(links, len(centroids) - 1)]
+        self.links = [set(row) for row in near.tolist()]
+        for at, row in enumerate(near.tolist()):
+            for k in row:
+                self.links[k].add(at)
+        self.entries = far_apart(centroids, max(8, len(centroids) // 4))
 
     def nearest(self, query: np.ndarray, wanted: int) -> list[tuple[float, int]]:
         """About the ``wanted`` nearest centroids as (distance, number)."""
         seen = set(self.entries.tolist())
         distance = lambda ks: np.linalg.norm(self.centroids[ks] - query, axis=1).tolist()
-        frontier = list(zip(distance(self.entries), self.entries.tolist()))
-        heapq.heapify(frontier)
+        frontier = sorted(zip(distance(self.entries), self.entries.tolist()))[:wanted]
         kept = [(-d, k) for d, k in frontier]
         heapq.heapify(kept)
         while frontier:
             d, at = heapq.heappop(frontier)
             if len(kept) >= wanted and d > -kept[0][0]:
                 break
-            new = [k for k in self.links[at].tolist() if k not in seen]
+            new = [k for k in self.links[at] if k not in seen]
             seen.update(new)
             for item in zip(distance(new), new) if new else ():
                 heapq.heappush(frontier, item)
