@@ -1,6 +1,19 @@
 """Costly steps run once per message or row, and parts stay of bounded size."""
 
 from tidemark.plans import live_jobs
+from tidemark.sources.tables import read_table
+from tidemark.streaming.minute_bars import priced_ticks
+
+
+def plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_minute_bars_parse_each_payload_once(spark, small_dir, capsys):
+    bars = priced_ticks(read_table(spark, small_dir, "tick_messages"))
+    assert plan(bars, capsys).count("parseJson") == 1
 
 
 def test_live_windows_hold_rows_that_are_scaled_already(spark, capsys):

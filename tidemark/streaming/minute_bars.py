@@ -26,8 +26,7 @@ def priced_ticks(messages: DataFrame) -> DataFrame:
     """Valid ticks with a close above 0; a volume that is no JSON integer is NULL."""
     whole = F.expr("CASE WHEN schema_of_variant(sent_volume) = 'BIGINT' "
                    "THEN try_variant_get(sent_volume, '$', 'bigint') END")
-    return (parse_ticks(messages).filter("reason IS NULL AND close > 0")
-            .withColumn("sent_volume", F.expr("try_variant_get(try_parse_json(payload), '$.volume', 'variant')"))
+    return (parse_ticks(messages, as_sent=("volume",)).filter("reason IS NULL AND close > 0")
             .select("msg_offset", "ticker", "ingested_at", "close", whole.alias("whole_volume"),
                     F.xxhash64("payload").alias("copy"), F.to_date("ingested_at").alias("day")))
 
