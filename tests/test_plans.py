@@ -1,5 +1,8 @@
 """Costly steps run once per message or row, and parts stay of bounded size."""
 
+from pyspark.sql import functions as F
+
+from tidemark.operators import models as mdl
 from tidemark.plans import live_jobs
 from tidemark.sources.tables import read_table
 from tidemark.streaming.minute_bars import priced_ticks
@@ -23,3 +26,9 @@ def test_live_windows_hold_rows_that_are_scaled_already(spark, capsys):
                                     "ticker string, window array<array<double>>")
     rows = {r["ticker"]: r for r in live_jobs.with_input(windows, ranges).collect()}
     assert rows["T"]["x"] == [[0.5]] * 10 and rows["U"]["x"] is None and not rows["U"]["ready"]
+
+
+def test_training_rows_come_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(mdl, "TASK_ROWS", 10)
+    rows = spark.range(1000).select(F.lit("T").alias("ticker"), F.col("id").alias("date"))
+    assert mdl._spread(rows).rdd.getNumPartitions() == 100
