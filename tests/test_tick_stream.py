@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.stream_jobs import sentiment_sink
 from tidemark.sources.ticks import parse_ticks
-from tidemark.streaming.ticks import read_landed_ticks, read_tick_source, start_tick_stream, tick_state
+from tidemark.streaming.ticks import (read_landed_ticks, read_tick_source, start_tick_stream, tick_state,
+                                      windowed_ticks)
 
 NOON = dt.datetime(2025, 3, 3, 12)
 TOPIC = "partition int, msg_offset long, msg_key string, payload string, arrived_at timestamp_ntz"
@@ -127,3 +128,19 @@ def test_messages_of_one_landed_file_are_parsed_by_several_tasks(spark, tmp_path
     finally:
         spark.conf.set(key, before)
     assert len(tasks) == 1 and tasks[0] > 1
+
+
+def test_fields_that_the_keyed_step_does_not_read_pass_it_as_one_column(spark, tmp_path):
+    # A message made up for the test.
+    sent = {"ticker": "A", "date": "2025-03-03", "close": 1.5, "volume": 2**53 + 1, "macd": 0.1 + 0.2,
+            "rsi": None, "headlines": ["\u00fcber \"x\"\n", None], "ingested_at": "2025-03-03T12:00:00.123457"}
+    message = (0, 1, "A", json.dumps(sent), NOON)
+    spark.createDataFrame([message], TOPIC).drop("partition").write.parquet(f"{tmp_path}/topic")
+    plan = windowed_ticks(read_tick_source(spark, f"{tmp_path}/topic"))._jdf.queryExecution().analyzed().toString()
+    step, = [line for line in plan.splitlines() if "FlatMapGroupsInPandasWithState" in line]
+    assert "close" in step and "macd" not in step
+    start_tick_stream(spark, f"{tmp_path}/topic", f"{tmp_path}/out", [])
+    row = read_landed_ticks(spark, f"{tmp_path}/out").first()
+    assert [row[c] for c in ("volume", "macd", "rsi", "headlines")] == [
+        sent[c] for c in ("volume", "macd", "rsi", "headlines")]
+    assert (row["date"], row["ingested_at"]) == (NOON.date(), NOON.replace(microsecond=123457))
