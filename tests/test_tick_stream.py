@@ -144,3 +144,17 @@ def test_fields_that_the_keyed_step_does_not_read_pass_it_as_one_column(spark, t
     assert [row[c] for c in ("volume", "macd", "rsi", "headlines")] == [
         sent[c] for c in ("volume", "macd", "rsi", "headlines")]
     assert (row["date"], row["ingested_at"]) == (NOON.date(), NOON.replace(microsecond=123457))
+
+
+def test_numbers_read_together_take_no_text_and_are_read_once(spark, tmp_path):
+    # Payloads made up for the test.
+    sent = [{"rsi": "NaN", "macd": "1.5", "high": True, "low": [2.0], "bb_width": 3, "volatility_10d": -0.5},
+            {"rsi": 1e300, "macd": 0.1 + 0.2, "high": 2**70, "low": None, "bb_width": "", "volatility_10d": {}}]
+    base = {"ticker": "A", "date": "2025-03-03", "close": 1.0, "ingested_at": "2025-03-03T12:00:00"}
+    rows = [(0, i, "A", json.dumps(base | fields), NOON) for i, fields in enumerate(sent)]
+    spark.createDataFrame(rows, TOPIC).write.parquet(f"{tmp_path}/topic")
+    ticks = parse_ticks(spark.read.parquet(f"{tmp_path}/topic")).filter("reason IS NULL")
+    assert [[r[c] for c in sent[0]] for r in ticks.orderBy("msg_offset").collect()] == [
+        [None, None, None, None, 3.0, -0.5], [1e300, 0.1 + 0.2, float(2**70), None, None, None]]
+    plan = ticks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
