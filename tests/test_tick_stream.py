@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.stream_jobs import sentiment_sink
+from tidemark.plans.stream_jobs import sentiment_sink, tick_drift
 from tidemark.sources.ticks import parse_ticks
 from tidemark.streaming.ticks import (read_landed_ticks, read_tick_source, start_tick_stream, tick_state,
                                       windowed_ticks)
@@ -158,3 +158,21 @@ def test_numbers_read_together_take_no_text_and_are_read_once(spark, tmp_path):
         [None, None, None, None, 3.0, -0.5], [1e300, 0.1 + 0.2, float(2**70), None, None, None]]
     plan = ticks._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_drift_statistics_read_the_ticks_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(i):
+        read.add(1)
+        return float(i % 7)
+
+    value = F.udf(count, "double").asNondeterministic()  # else a filter on it would call it again
+
+    def sample(ticker, n):
+        return spark.range(n).select(F.lit(ticker).alias("ticker"), F.lit("close").alias("feature"), "id")
+
+    ticks = sample("A", 20).union(sample("B", 19)).select("ticker", "feature", value("id").alias("value"))
+    bars = sample("A", 30).union(sample("B", 30)).withColumn("value", F.col("id").cast("double")).drop("id")
+    assert [(r.ticker, r.n_ref, r.n_cur) for r in tick_drift(bars, ticks).collect()] == [("A", 30, 20)]
+    assert read.value == 39
