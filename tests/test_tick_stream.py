@@ -5,7 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.stream_jobs import sentiment_sink, tick_drift
+from tidemark.plans import stream_jobs
+from tidemark.plans.stream_jobs import latest_sink, sentiment_sink, tick_drift
 from tidemark.sources.ticks import parse_ticks
 from tidemark.streaming.ticks import (read_landed_ticks, read_tick_source, start_tick_stream, tick_state,
                                       windowed_ticks)
@@ -160,6 +161,19 @@ def test_numbers_read_together_take_no_text_and_are_read_once(spark, tmp_path):
     assert plan.count("from_json(") == 1
 
 
+def test_the_latest_table_scores_only_the_newest_tick_of_each_ticker(spark, tmp_path, monkeypatch):
+    lexicon = spark.createDataFrame([("good", 1.0, "word")], "term string, valence double, kind string")
+    messages = [tick(0, i, "AB"[i % 2], float(i), ["good"] if i > 7 else ["day"]) for i in range(10)]
+    score, scored = stream_jobs.sen.score_lists, []
+    monkeypatch.setattr(stream_jobs.sen, "score_lists",
+                        lambda df, *rest, **named: scored.append(df.count()) or score(df, *rest, **named))
+    latest_sink(lexicon)(parse_ticks(spark.createDataFrame(messages, TOPIC)), 0, str(tmp_path))
+    rows = spark.read.parquet(f"{tmp_path}/latest/v=1").collect()
+    assert sorted((r.ticker, r.msg_offset, r.close, r.sentiment) for r in rows) == [
+        ("A", 8, 8.0, 1.0), ("B", 9, 9.0, 1.0)]
+    assert scored == [2]
+
+
 def test_drift_statistics_read_the_ticks_once(spark):
     read = spark.sparkContext.accumulator(0)
 
