@@ -4,8 +4,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import models as mdl
 from tidemark.plans import live_jobs
+from tidemark.schemas import TICK_FIELDS_NUMERIC
+from tidemark.sources import store
 from tidemark.sources.tables import read_table
 from tidemark.streaming.minute_bars import priced_ticks
+from tidemark.streaming.ticks import TICK_OUT
 
 
 def plan(df, capsys):
@@ -28,6 +31,38 @@ def test_live_windows_hold_rows_that_are_scaled_already(spark, capsys):
     assert rows["T"]["x"] == [[0.5]] * 10 and rows["U"]["x"] is None and not rows["U"]["ready"]
 
 
+def test_live_input_lands_with_the_windows(spark, small_dir, tmp_path, monkeypatch, capsys):
+    """The ticks to keep are marked in the pass that makes the windows, so neither they nor
+    the model's input take another shuffle.  T sends in both batches, S only in the first,
+    and U has no ranges."""
+    plans, commit = [], store.commit
+
+    def seen(df, *to):
+        plans.append(plan(df, capsys))
+        return commit(df, *to)
+
+    monkeypatch.setattr(store, "commit", seen)
+    ranges = spark.createDataFrame([(t, [0.0] * 11, [2.0] * 11) for t in "ST"],
+                                   "ticker string, range_low array<double>, range_high array<double>")
+    lexicon = read_table(spark, small_dir, "sentiment_lexicon")
+
+    def landed(offsets, tickers, batch_id):
+        made_up = [{"partition": 0, "msg_offset": k, "ticker": t, "close": float(k), "headlines": [], "n_seen": k + 1,
+                    **{c: float(k) for c in TICK_FIELDS_NUMERIC if c not in ("close", "volume")}}
+                   for k in offsets for t in tickers]
+        live_jobs.tick_windows(spark.createDataFrame(made_up, TICK_OUT), batch_id, str(tmp_path), lexicon, ranges)
+        rows = spark.read.parquet(f"{tmp_path}/windows/batch={batch_id}").filter("n_seen is not null")
+        return {(r["ticker"], r["msg_offset"]): r["x"] for r in rows.filter("ready").collect()}
+
+    assert set(landed(range(12), "STU", 0)) == {(t, k) for t in "ST" for k in (9, 10, 11)}
+    second = landed(range(12, 14), "TU", 1)
+    assert set(second) == {("T", 12), ("T", 13)}
+    assert [row[0] for row in second["T", 13]] == [k / 2 for k in range(4, 14)]
+    kept = spark.read.parquet(f"{tmp_path}/tails/v=2").groupBy("ticker").agg(F.min("msg_offset"), F.count("*"))
+    assert sorted(map(tuple, kept.collect())) == [("S", 3, 9), ("T", 5, 9), ("U", 5, 9)]
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+
+
 def test_training_rows_come_in_parts_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(mdl, "TASK_ROWS", 10)
     rows = spark.range(1000).select(F.lit("T").alias("ticker"), F.col("id").alias("date"))
