@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +209,19 @@ def test_quality_of_odd_rows(spark, rows):
     for model in (quality.fit(known), quality.fit(known.limit(0))):
         found = quality.score(docs, model).collect()
         assert len(found) == len(rows) and all(0 <= r["score"] <= 1 for r in found)
+
+
+def test_quality_reads_each_text_once(spark, tmp_path):
+    """The scores come from the numbers that the model was fitted on, for odd rows too."""
+    texts = ["Some made-up words, for this test.", "menu | home | 1 2 3 | menu", "", None, "a b \U0001f600 " * 40]
+    rows = [(k % 17 if k % 19 else None, texts[k % 5]) for k in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, k % 2 if k % 7 else None) for k in (*range(17), 3)], "doc_id long, quality int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    docs, labels = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("documents", "labels"))
+    scores = quality.quality_scores(spark, str(tmp_path))
+    assert not any("documents.parquet" in name for name in scores.inputFiles())
+    expected = quality.score(docs, quality.fit(quality.labelled_documents(docs, labels)))
+    order = lambda found: sorted((r["doc_id"] is None, r["doc_id"] or 0, r["score"]) for r in found.collect())
+    assert [r[:2] for r in order(scores)] == [r[:2] for r in order(expected)] and scores.count() == 60
+    assert np.allclose([r[2] for r in order(scores)], [r[2] for r in order(expected)])

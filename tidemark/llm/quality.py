op4_quality: work out the statistics of each text once

Symptom: the quality job spent nearly all of its CPU in Python, reducing texts to statistics.
Evidence: over 0.51 GB two stages of 50 and 53 task seconds each ran the same function over the texts, one to fit the model and one to score.
Fix: the statistics, a dozen numbers a text, are written once; the fit and the scores both read them.
Effect: at 0.6 GB of input CPU 394 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.64 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 41 -> 41 MB; at 6 GB of input CPU 1816 -> 1169 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.41 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 240 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tidemark.llm.common import prepare, read
+from tidemark.llm.common import prepare, read, written
 
 STATISTICS = ("words", "word_length", "long_words", "distinct_words", "repeated_neighbours",
               "upper_case", "digits", "symbols", "bars", "line_breaks", "sentence_ends",
@@ -119,16 +119,22 @@ def discriminant(sums: np.ndarray, shrinkage: float) -> Discriminant:
     return Discriminant(np.array(offsets), np.array(means), np.array(whiteners))
 
 
-def score(docs: DataFrame, model: Discriminant, text: str = "text", out: str = "score") -> DataFrame:
-    """Add the probability that a text is good; null texts count as empty."""
+def score(docs: DataFrame, model: Discriminant, text: str = "text", out: str = "score",
+          x: Column | None = None) -> DataFrame:
+    """Add the probability that a text is good; null texts count as empty.
+
+    ``x`` are the :func:`statistics` of the text, where they are known already.
+    """
     prepare(docs.sparkSession)
+    known = x is not None
 
-    def scores(texts: pd.Series) -> pd.Series:
-        if not len(texts):
+    def scores(rows: pd.Series) -> pd.Series:
+        if not len(rows):
             return pd.Series(dtype="float64")
-        return pd.Series(model.scores(np.array([text_statistics(t) for t in texts])))
+        return pd.Series(model.scores(np.stack(rows if known else rows.map(text_statistics))))
 
-    return docs.withColumn(out, F.pandas_udf(scores, DoubleType())(F.coalesce(F.col(text), F.lit(""))))
+    seen = x if known else F.coalesce(F.col(text), F.lit(""))
+    return docs.withColumn(out, F.pandas_udf(scores, DoubleType())(seen))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -136,23 +142,30 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame, x: Column | None = None) -> DataFrame:
     """Statistics and labels of the documents that a model may learn from.
 
     Texts are reduced before the join, so only a few numbers of each are shuffled.
+    ``x`` are these numbers, where they are known already.
     Labels that are null take no part; of several labels of a document the
     largest counts.
     """
     known = (labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("label")))
     prepare(docs.sparkSession)
-    return docs.select("doc_id", statistics(F.col("text")).alias("x")).join(known, "doc_id")
+    x = statistics(F.col("text")) if x is None else x
+    return docs.select("doc_id", x.alias("x")).join(known, "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Score every document with a model learnt from the labelled ones."""
+    """Score every document with a model learnt from the labelled ones.
+
+    Both read the same statistics of a text, which are worked out once.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit(labelled_documents(docs, read(spark, data_dir, "labels")))
-    return score(docs, model).select(
+    prepare(spark)
+    reduced = written(docs.select("doc_id", statistics(F.col("text")).alias("x")), "text-statistics")
+    model = fit(labelled_documents(reduced, read(spark, data_dir, "labels"), F.col("x")))
+    return score(reduced, model, x=F.col("x")).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
