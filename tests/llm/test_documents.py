@@ -183,6 +183,23 @@ def test_mix_meets_targets_and_repeats_itself(spark, rows):
     assert mixture.plan(frame(spark, []), mixture.word_count(F.col("text"))).collect() == []
 
 
+def test_small_bands_share_a_result_frame(spark, monkeypatch):
+    """Many small bands, one of them crowded, give one frame per batch, with all their pairs."""
+    compared = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", lambda met, compare, schema: compared.append((met, compare)))
+    rows = [(band, 1000 * band + k, k, 40 if band == 0 else 2, k > 0)
+            for band in range(30) for k in range(40 if band == 0 else 2)]
+    members = spark.createDataFrame(rows, "band long, node long, class long, members long, outside boolean")
+    sketches = members.select("node", F.lit(b"s" * 384).alias("sketch"), F.array("band").alias("keys"))
+    near_copies.closest(members, sketches, 0.8, most=1)
+    (met, compare), = compared
+    frames = list(compare([met.toPandas(), met.limit(0).toPandas()]))
+    assert len(frames) == 1 and list(frames[0]) == ["node", "partner", "more"]
+    found = frames[0].set_index("node")
+    assert set(found.index) == {node for _, node, _, _, outside in rows if outside}
+    assert (found.index // 1000 == found["partner"] // 1000).all() and (found["more"] == (found.index < 1000)).all()
+
+
 def test_apportionment_follows_the_highest_quotients(spark):
     votes = [53, 24, 23, 0, 7, 7]
     table = spark.createDataFrame([(0, k, float(v), 31) for k, v in enumerate(votes)],

@@ -99,12 +99,13 @@ def sketched(texts: DataFrame, width: int, registers: int = 384) -> DataFrame:
     return texts.select("node", F.pandas_udf(sketch, "binary")("text").alias("sketch"))
 
 
-def partners(band: int, left: dict, right: dict, least: float, most: int) -> pd.DataFrame:
+def partners(band: int, left: dict, right: dict, least: float, most: int) -> list[np.ndarray]:
     """For each text of ``left`` the ``most`` closest ones of ``right`` that are in
     another class, if their sketches allow a similarity of ``least``.
 
     Registers may agree four standard deviations less often.  Two texts only meet
-    in the first band that they share.  ``more`` marks texts with further partners.
+    in the first band that they share.  Returns the texts, their partners, and whether
+    a text has further ones.
     """
     registers = left["sketch"].shape[1]
     needed = registers * least - 4 * np.sqrt(registers * least * (1 - least))
@@ -125,8 +126,7 @@ def partners(band: int, left: dict, right: dict, least: float, most: int) -> pd.
         visitors.append(left["node"][k + row[best]])
         residents.append(right["node"][column[best]])
         counts.append(np.bincount(row, minlength=1)[row[best]])
-    return pd.DataFrame({"node": np.concatenate(visitors), "partner": np.concatenate(residents),
-                         "more": np.concatenate(counts) > most})
+    return [np.concatenate(visitors), np.concatenate(residents), np.concatenate(counts) > most]
 
 
 def open_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
@@ -171,9 +171,11 @@ def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
 
     def compare(batches):
         for batch in batches:
-            for block in batch.to_dict("records"):
-                yield partners(block["band"], members_of(block, "visitors"), members_of(block, "residents"),
-                               least, most)
+            # Most bands are small: a frame for each would cost more than comparing its texts.
+            found = [partners(block["band"], members_of(block, "visitors"), members_of(block, "residents"),
+                              least, most) for block in batch.to_dict("records")]
+            if found:
+                yield pd.DataFrame(dict(zip(["node", "partner", "more"], map(np.concatenate, zip(*found)))))
 
     return met.mapInPandas(compare, "node long, partner long, more boolean")
 
