@@ -198,6 +198,9 @@ def test_small_bands_share_a_result_frame(spark, monkeypatch):
     found = frames[0].set_index("node")
     assert set(found.index) == {node for _, node, _, _, outside in rows if outside}
     assert (found.index // 1000 == found["partner"] // 1000).all() and (found["more"] == (found.index < 1000)).all()
+    near_copies.closest(members, sketches, 0.8, most=1, frame_pairs=5)
+    parts = list(compared[1][1]([met.toPandas()]))
+    assert len(parts) > 1 and sum(map(len, parts)) == len(found)
 
 
 def test_apportionment_follows_the_highest_quotients(spark):

@@ -141,11 +141,12 @@ def open_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
-            block: int = 1024) -> DataFrame:
+            block: int = 1024, frame_pairs: int = 10_000) -> DataFrame:
     """The closest partners of each ``outside`` member among its bands' other members.
 
     A band is cut into blocks of about ``block`` members.  Outsiders visit every
     block, a group of ``block`` at a time, so no task holds a whole crowded band.
+    Pairs are handed on as soon as there are ``frame_pairs``.
     """
     number = lambda count: F.ceil(F.col(count) / block).cast("int")
     deal = lambda count: F.pmod(F.xxhash64("node"), number(count)).cast("int")
@@ -169,13 +170,22 @@ def closest(members: DataFrame, sketches: DataFrame, least: float, most: int,
         return {"node": np.asarray(node), "class": np.asarray(named), "keys": np.stack(list(keys)),
                 "sketch": np.frombuffer(b"".join(sketch), np.uint8).reshape(len(node), -1)}
 
+    def frame_of(found: list) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(["node", "partner", "more"], map(np.concatenate, zip(*found)))))
+
     def compare(batches):
         for batch in batches:
             # Most bands are small: a frame for each would cost more than comparing its texts.
-            found = [partners(block["band"], members_of(block, "visitors"), members_of(block, "residents"),
-                              least, most) for block in batch.to_dict("records")]
+            found, pairs = [], 0
+            for block in batch.to_dict("records"):
+                found.append(partners(block["band"], members_of(block, "visitors"), members_of(block, "residents"),
+                                      least, most))
+                pairs += len(found[-1][0])
+                if pairs >= frame_pairs:
+                    yield frame_of(found)
+                    found, pairs = [], 0
             if found:
-                yield pd.DataFrame(dict(zip(["node", "partner", "more"], map(np.concatenate, zip(*found)))))
+                yield frame_of(found)
 
     return met.mapInPandas(compare, "node long, partner long, more boolean")
 
